@@ -54,7 +54,8 @@ def sla_mapping(sla_policy: DataFrame, rank_col: str = "priority_rank",
 
 
 def clean_incidents(bronze: DataFrame, sla_seconds: Mapping[int, int] | None = None,
-                    policy: IncidentPolicy = DEFAULT_POLICY) -> DataFrame:
+                    policy: IncidentPolicy = DEFAULT_POLICY,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
     """Type, rename and flag bronze incident rows (one output row per input row).
 
     * priority_rank / priority_label: leading digit, and the text after the
@@ -63,6 +64,9 @@ def clean_incidents(bronze: DataFrame, sla_seconds: Mapping[int, int] | None = N
     * duration_s: the text as a decimal, truncated to whole seconds;
     * product and category: NULL becomes the unclassified label;
     * flags are SQL three-valued: a NULL token gives a NULL flag.
+
+    ``keep`` names raw columns to carry through after the 25 clean ones,
+    renamed ``raw_<name>`` (for audits that report the source's own text).
     """
     sla = dict(policy.sla_seconds if sla_seconds is None else sla_seconds)
     strict = policy.strict
@@ -82,6 +86,7 @@ def clean_incidents(bronze: DataFrame, sla_seconds: Mapping[int, int] | None = N
         "status",
         token_flag("kpi_token", policy.true_token).alias("kpi_reported"),
         token_flag("breach_token", policy.true_token).alias("kpi_breached"),
+        *[F.col(c).alias(f"raw_{c}") for c in keep],
     )
     eligible = kpi_rule("priority_rank", "has_parent", "status",
                         policy.kpi_ranks, policy.no_action_status)
@@ -101,6 +106,7 @@ def clean_incidents(bronze: DataFrame, sla_seconds: Mapping[int, int] | None = N
         (F.col("kpi_reported")
          & (F.col("duration_s") > sla_s.cast("bigint") * policy.outlier_factor)
          ).alias("duration_outlier"),
+        *[f"raw_{c}" for c in keep],
     )
 
 

@@ -1,6 +1,6 @@
 """Every runnable job by name."""
 
-from ticketlake.plans import gold, silver
+from ticketlake.plans import explore, gold, silver
 
 JOBS = {
     "build_silver_incidents": silver.build_silver_incidents,
@@ -22,4 +22,30 @@ JOBS = {
     "build_fact_daily": gold.build_fact_daily,
     "check_star_integrity": gold.check_star_integrity,
     "star_series_reconciliation": gold.star_series_reconciliation,
+    "table_row_counts": explore.table_row_counts,
+    "opening_time_coverage": explore.opening_time_coverage,
+    "null_profile": explore.null_profile,
+    "duplicate_incident_keys": explore.duplicate_incident_keys,
+    "priority_value_counts": explore.priority_value_counts,
+    "status_value_counts": explore.status_value_counts,
+    "kpi_rule_audit": explore.kpi_rule_audit,
+    "missing_product_by_channel": explore.missing_product_by_channel,
+    "cardinality_profile": explore.cardinality_profile,
+    "duration_reconciliation": explore.duration_reconciliation,
+    "duration_mismatch_rows": explore.duration_mismatch_rows,
+    "outlier_breakdown": explore.outlier_breakdown,
+    "monthly_volume_cohorts": explore.monthly_volume_cohorts,
+    "breach_rate_by_priority_month": explore.breach_rate_by_priority_month,
+    "breach_rate_by_team_month": explore.breach_rate_by_team_month,
+    "duration_stats_by_priority": explore.duration_stats_by_priority,
+    "weekday_kpi_profile": explore.weekday_kpi_profile,
+    "product_monthly_kpi": explore.product_monthly_kpi,
+    "kpi_divergence_by_month": explore.kpi_divergence_by_month,
+    "repeated_incident_rows": explore.repeated_incident_rows,
+    "unclassified_share_by_team": explore.unclassified_share_by_team,
+    "close_code_counts_by_team": explore.close_code_counts_by_team,
+    "top_config_items": explore.top_config_items,
+    "parent_child_counts": explore.parent_child_counts,
+    "file_lineage_summary": explore.file_lineage_summary,
+    "late_arrival_profile": explore.late_arrival_profile,
 }

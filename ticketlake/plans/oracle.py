@@ -2,7 +2,7 @@
 
 Each ``<name>.sql`` file beside the jobs states in plain SQL what the job of
 the same name returns.  Files may refer to the shared views
-``clean_incidents``, ``kpi_incidents`` and ``calendar``; ``reference_sql``
+``parsed_extract``, ``clean_incidents``, ``kpi_incidents`` and ``calendar``; ``reference_sql``
 prepends their definitions as common table expressions.
 """
 
@@ -12,7 +12,7 @@ import re
 from pathlib import Path
 
 HERE = Path(__file__).parent
-SHARED_VIEWS = ("clean_incidents", "kpi_incidents", "calendar")
+SHARED_VIEWS = ("parsed_extract", "clean_incidents", "kpi_incidents", "calendar")
 
 
 def _read(name: str) -> str:
