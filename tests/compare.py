@@ -51,6 +51,7 @@ def assert_same(spark_df, data_dir: str, sql: str):
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
     g, e = normalized(got), normalized(expected)
     if g != e:
-        missing = [r for r in e if r not in set(g)][:5]
-        extra = [r for r in g if r not in set(e)][:5]
+        gs, es = set(g), set(e)
+        missing = [r for r in e if r not in gs][:5]
+        extra = [r for r in g if r not in es][:5]
         raise AssertionError(f"{len(g)} vs {len(e)} rows; missing {missing}; extra {extra}")

@@ -1,6 +1,6 @@
 """Every runnable job by name."""
 
-from ticketlake.plans import explore, gold, silver
+from ticketlake.plans import explore, families, files, gold, silver, sketches
 
 JOBS = {
     "build_silver_incidents": silver.build_silver_incidents,
@@ -48,4 +48,15 @@ JOBS = {
     "parent_child_counts": explore.parent_child_counts,
     "file_lineage_summary": explore.file_lineage_summary,
     "late_arrival_profile": explore.late_arrival_profile,
+    "convert_workbooks_to_landing": files.convert_workbooks_to_landing,
+    "read_csv_exports": files.read_csv_exports,
+    "workbook_header_check": files.workbook_header_check,
+    "landed_file_row_check": files.landed_file_row_check,
+    "validate_extract_rows": files.validate_extract_rows,
+    "latest_incident_versions": files.latest_incident_versions,
+    "incident_family_roots": families.incident_family_roots,
+    "incident_family_sizes": families.incident_family_sizes,
+    "approx_duration_quantiles": sketches.approx_duration_quantiles,
+    "approx_distinct_config_items_by_month": sketches.approx_distinct_config_items_by_month,
+    "approx_frequent_config_items": sketches.approx_frequent_config_items,
 }
