@@ -1,6 +1,6 @@
 """Every runnable job by name."""
 
-from ticketlake.plans import explore, families, files, gold, silver, sketches
+from ticketlake.plans import explore, families, files, forecast, gold, silver, sketches
 
 JOBS = {
     "build_silver_incidents": silver.build_silver_incidents,
@@ -59,4 +59,10 @@ JOBS = {
     "approx_duration_quantiles": sketches.approx_duration_quantiles,
     "approx_distinct_config_items_by_month": sketches.approx_distinct_config_items_by_month,
     "approx_frequent_config_items": sketches.approx_frequent_config_items,
+    "forecast_training_frame": forecast.forecast_training_frame,
+    "seasonal_naive_errors": forecast.seasonal_naive_errors,
+    "forecast_kpi_volume": forecast.forecast_kpi_volume,
+    "forecast_category_volume": forecast.forecast_category_volume,
+    "forecast_error_by_segment": forecast.forecast_error_by_segment,
+    "forecast_feature_importances": forecast.forecast_feature_importances,
 }
