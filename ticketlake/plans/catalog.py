@@ -48,6 +48,7 @@ JOBS = {
     "parent_child_counts": explore.parent_child_counts,
     "file_lineage_summary": explore.file_lineage_summary,
     "late_arrival_profile": explore.late_arrival_profile,
+    "explore_bronze_report": explore.explore_bronze_report,
     "convert_workbooks_to_landing": files.convert_workbooks_to_landing,
     "read_csv_exports": files.read_csv_exports,
     "workbook_header_check": files.workbook_header_check,

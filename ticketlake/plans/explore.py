@@ -150,3 +150,8 @@ def file_lineage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opening-to-landing delay per opening month."""
     return A.late_arrivals(inputs.bronze(spark, data_dir), read_table(spark, data_dir, "landed_files"))
+
+
+def explore_bronze_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exploration job: bronze quality and rule findings in one report."""
+    return A.exploration_report(inputs.bronze(spark, data_dir), inputs.sla_seconds(spark, data_dir))

@@ -25,20 +25,21 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def publish_table(df: DataFrame, layer: str, name: str, root: str,
-                  partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a new version of ``layer.name`` and return the table.
-
-    The version folder is new for every call; the catalog entry is replaced
-    (data and schema) only after the write has committed.
-    """
-    spark = df.sparkSession
+def write_version(df: DataFrame, layer: str, name: str, root: str,
+                  partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new, not yet active version of ``layer.name``."""
     version = f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
     path = f"{root.rstrip('/')}/{layer}/{name}/{version}"
     writer = df.write.mode("error")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    return path
+
+
+def activate_version(spark: SparkSession, layer: str, name: str, root: str,
+                     path: str) -> DataFrame:
+    """Point the catalog entry ``layer.name`` at a written version."""
     table = f"{_quote(layer)}.{_quote(name)}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(layer)} "
               f"LOCATION '{root.rstrip('/')}/{layer}'")
@@ -47,6 +48,17 @@ def publish_table(df: DataFrame, layer: str, name: str, root: str,
     return spark.table(table)
 
 
+def publish_table(df: DataFrame, layer: str, name: str, root: str,
+                  partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new version of ``layer.name`` and return the table.
+
+    The version folder is new for every call; the catalog entry is replaced
+    (data and schema) only after the write has committed.
+    """
+    path = write_version(df, layer, name, root, partition_by)
+    return activate_version(df.sparkSession, layer, name, root, path)
+
+
 def scan_table(spark: SparkSession, layer: str, name: str) -> DataFrame:
     """A published layer table by name."""
     return spark.table(f"{_quote(layer)}.{_quote(name)}")
