@@ -94,3 +94,11 @@ def date_key(c) -> Column:
     """Integer ``yyyyMMdd`` key of a date; NULL for NULL."""
     d = _col(c)
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
+
+
+def epoch_seconds(c) -> Column:
+    """Whole seconds since 1970-01-01 of a ``timestamp_ntz``, independent of the
+    session time zone (fractions of a second are dropped)."""
+    t = _col(c)
+    return (F.unix_date(F.to_date(t)).cast("bigint") * 86400
+            + F.hour(t) * 3600 + F.minute(t) * 60 + F.floor(F.second(t)))

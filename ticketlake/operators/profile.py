@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions.parsing import (
+    epoch_seconds,
     kpi_rule,
     month_of,
     parse_duration,
@@ -108,7 +109,7 @@ def cardinality_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def implied_duration(opened: Column, resolved: Column, closed: Column) -> Column:
     """Seconds from opening to resolution, or to closure when not resolved."""
-    return F.timestamp_diff("SECOND", opened, F.coalesce(resolved, closed))
+    return epoch_seconds(F.coalesce(resolved, closed)) - epoch_seconds(opened)
 
 
 def with_duration_check(bronze: DataFrame) -> DataFrame:
@@ -334,8 +335,8 @@ def exploration_report(bronze: DataFrame, sla_seconds: Mapping[int, int],
     known = stated.isNotNull() & implied.isNotNull()
     scalars = {
         "volume__rows": _count(),
-        "coverage__first_opened_epoch_s": F.unix_timestamp(F.min(opened).cast("timestamp")),
-        "coverage__last_opened_epoch_s": F.unix_timestamp(F.max(opened).cast("timestamp")),
+        "coverage__first_opened_epoch_s": epoch_seconds(F.min(opened)),
+        "coverage__last_opened_epoch_s": epoch_seconds(F.max(opened)),
         "coverage__unparsed_opened_at": F.count_if(opened.isNull()),
         "rule_audit__flagged_ineligible": F.count_if(reported & ~rule),
         "rule_audit__eligible_unflagged": F.count_if(~reported & rule),
