@@ -47,7 +47,7 @@ def test_first_load_rerun_new_file_new_column_and_reload(spark, scratch):
               I.read_bronze(spark, bronze).groupBy("incident_id").count().collect()}
     assert per_id == {"INC1": 2, "INC2": 2, "INC3": 1}
 
-    reloaded, run = I.full_reload(spark, landing, f"{scratch}/reload")
+    reloaded, run = I.ingest_full_reload(spark, landing, f"{scratch}/reload")
     assert run.input_rows == 5
     assert I.read_bronze(spark, reloaded).count() == 5
     assert I.read_bronze(spark, bronze).count() == 5

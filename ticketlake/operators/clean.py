@@ -53,61 +53,80 @@ def sla_mapping(sla_policy: DataFrame, rank_col: str = "priority_rank",
     return {r[0]: r[1] for r in rows if r[0] is not None}
 
 
+def parse_priority(df: DataFrame, col: str = "priority", strict: bool = False) -> DataFrame:
+    """Adds priority_rank (leading digit) and priority_label (text after the first ``-``)."""
+    return df.withColumns({"priority_rank": priority_rank(col, strict),
+                           "priority_label": priority_label(col)})
+
+
+def cast_columns(df: DataFrame, times: tuple[str, ...] = ("opened_at", "resolved_at", "closed_at"),
+                 duration: str = "duration_s", strict: bool = False) -> DataFrame:
+    """Times to ``timestamp_ntz``, the opening date, and duration to whole seconds."""
+    typed = {c: parse_timestamp(c, c, strict) for c in times}
+    typed[duration] = parse_duration(duration, duration, strict)
+    return df.withColumns(typed).withColumn("opened_date", F.to_date(times[0]))
+
+
+def decode_flags(df: DataFrame, true_token: str = "SIM") -> DataFrame:
+    """has_parent, kpi_reported and kpi_breached from the source's tokens."""
+    return df.withColumns({
+        "has_parent": F.col("parent_id").isNotNull(),
+        "kpi_reported": token_flag("kpi_token", true_token),
+        "kpi_breached": token_flag("breach_token", true_token),
+    })
+
+
+def label_missing(df: DataFrame, cols: tuple[str, ...] = ("product", "category"),
+                  label: str = "NAO_CLASSIFICADO") -> DataFrame:
+    """A NULL in ``cols`` becomes ``label``; no other column is filled."""
+    return df.withColumns({c: F.coalesce(c, F.lit(label)) for c in cols})
+
+
+def kpi_eligibility(df: DataFrame, policy: IncidentPolicy = DEFAULT_POLICY) -> DataFrame:
+    """kpi_eligible: rank in the KPI ranks, no parent, status not the no-action one."""
+    return df.withColumn("kpi_eligible", kpi_rule("priority_rank", "has_parent", "status",
+                                                  policy.kpi_ranks, policy.no_action_status))
+
+
+def flag_divergence(df: DataFrame, reported: str = "kpi_reported",
+                    derived: str = "kpi_eligible") -> DataFrame:
+    """kpi_divergent: the source flag and the rule differ (NULL when either is)."""
+    return df.withColumn("kpi_divergent", F.col(reported) != F.col(derived))
+
+
+def assign_sla(df: DataFrame, sla_seconds: Mapping[int, int]) -> DataFrame:
+    """sla_s from the SLA mapping by priority rank; NULL for an unknown rank."""
+    return df.withColumn("sla_s", sla_for_rank("priority_rank", sla_seconds))
+
+
+def flag_duration_outliers(df: DataFrame, factor: int = 10) -> DataFrame:
+    """duration_outlier: a reported KPI incident lasting over ``factor`` SLAs."""
+    return df.withColumn("duration_outlier", F.col("kpi_reported") & (
+        F.col("duration_s") > F.col("sla_s").cast("bigint") * factor))
+
+
 def clean_incidents(bronze: DataFrame, sla_seconds: Mapping[int, int] | None = None,
                     policy: IncidentPolicy = DEFAULT_POLICY,
                     keep: tuple[str, ...] = ()) -> DataFrame:
     """Type, rename and flag bronze incident rows (one output row per input row).
 
-    * priority_rank / priority_label: leading digit, and the text after the
-      first ``-`` (trimmed);
-    * times parse ``yyyy-MM-dd HH:mm:ss`` (``T`` and fractions allowed);
-    * duration_s: the text as a decimal, truncated to whole seconds;
-    * product and category: NULL becomes the unclassified label;
-    * flags are SQL three-valued: a NULL token gives a NULL flag.
-
-    ``keep`` names raw columns to carry through after the 25 clean ones,
-    renamed ``raw_<name>`` (for audits that report the source's own text).
+    The composition of the steps above: priority parsed, times and duration
+    typed, flags decoded, missing product and category labelled, eligibility,
+    divergence, SLA and outliers derived, then the 25 clean columns selected.
+    Catalyst collapses the steps into a single projection.  ``keep`` names
+    raw columns to carry through after the 25, renamed ``raw_<name>``.
     """
     sla = dict(policy.sla_seconds if sla_seconds is None else sla_seconds)
-    strict = policy.strict
-    staged = bronze.select(
-        F.col("incident_id"),
-        priority_rank("priority", strict).alias("priority_rank"),
-        priority_label("priority").alias("priority_label"),
-        F.coalesce("product", F.lit(policy.unclassified_label)).alias("product"),
-        F.coalesce("category", F.lit(policy.unclassified_label)).alias("category"),
-        "subcategory", "team", "config_item",
-        parse_timestamp("opened_at", "opened_at", strict).alias("opened_at"),
-        parse_timestamp("resolved_at", "resolved_at", strict).alias("resolved_at"),
-        parse_timestamp("closed_at", "closed_at", strict).alias("closed_at"),
-        parse_duration("duration_s", "duration_s", strict).alias("duration_s"),
-        "close_code", "summary", "solution", "opened_by",
-        F.col("parent_id").isNotNull().alias("has_parent"),
-        "status",
-        token_flag("kpi_token", policy.true_token).alias("kpi_reported"),
-        token_flag("breach_token", policy.true_token).alias("kpi_breached"),
-        *[F.col(c).alias(f"raw_{c}") for c in keep],
-    )
-    eligible = kpi_rule("priority_rank", "has_parent", "status",
-                        policy.kpi_ranks, policy.no_action_status)
-    sla_s = sla_for_rank("priority_rank", sla)
-    return staged.select(
-        "incident_id", "priority_rank", "priority_label", "product",
-        "category", "subcategory", "team", "config_item", "opened_at",
-        "resolved_at", "closed_at",
-        F.to_date("opened_at").alias("opened_date"),
-        "duration_s",
-        sla_s.alias("sla_s"),
-        "close_code", "summary", "solution", "opened_by", "has_parent",
-        "status", "kpi_reported",
-        eligible.alias("kpi_eligible"),
-        (F.col("kpi_reported") != eligible).alias("kpi_divergent"),
-        "kpi_breached",
-        (F.col("kpi_reported")
-         & (F.col("duration_s") > sla_s.cast("bigint") * policy.outlier_factor)
-         ).alias("duration_outlier"),
-        *[f"raw_{c}" for c in keep],
-    )
+    raw = bronze.select(*bronze.columns, *[F.col(c).alias(f"raw_{c}") for c in keep])
+    df = parse_priority(raw, "priority", policy.strict)
+    df = cast_columns(df, strict=policy.strict)
+    df = decode_flags(df, policy.true_token)
+    df = label_missing(df, ("product", "category"), policy.unclassified_label)
+    df = kpi_eligibility(df, policy)
+    df = flag_divergence(df)
+    df = assign_sla(df, sla)
+    df = flag_duration_outliers(df, policy.outlier_factor)
+    return df.select(*CLEAN_COLUMNS, *[f"raw_{c}" for c in keep])
 
 
 def kpi_incidents(clean: DataFrame) -> DataFrame:

@@ -71,33 +71,70 @@ def mean_half_up(total: Column, count: Column, places: int) -> Column:
     return F.round(exact, places).cast("double")
 
 
+def densify_series(per_day: DataFrame, segment: str, start: dt.date, end: dt.date,
+                   day: str = "opened_date") -> DataFrame:
+    """Every calendar day for every segment of ``per_day``; absent counts are 0.
+
+    Segments come from all of ``per_day`` (any date, NULL included); counts
+    only from days inside the calendar.  The grid is generated per segment
+    and unioned with the counts (no join), then hash-partitioned by segment
+    so the window functions that follow need no further exchange.
+    """
+    segments = per_day.select(segment).distinct()
+    grid = segments.select(segment, _days(start, end).alias(day),
+                           F.lit(0).cast("bigint").alias("incidents"))
+    observed = per_day.filter(F.col(day).between(F.lit(start), F.lit(end))) \
+        .select(segment, day, "incidents")
+    return (grid.unionByName(observed)
+            .repartition(segment)
+            .groupBy(segment, day)
+            .agg(F.sum("incidents").alias("incidents")))
+
+
+def _ordered(segment: str, day: str = "opened_date") -> Window:
+    return Window.partitionBy(segment).orderBy(day)
+
+
+def lag_features(dense: DataFrame, segment: str, lags=(1, 7, 14),
+                 day: str = "opened_date") -> DataFrame:
+    """lag_<k>d: the count k days earlier (NULL before the start)."""
+    w = _ordered(segment, day)
+    return dense.withColumns({f"lag_{k}d": F.lag("incidents", k).over(w) for k in lags})
+
+
+def moving_averages(dense: DataFrame, segment: str, widths=(7, 14),
+                    day: str = "opened_date") -> DataFrame:
+    """avg_<w>d: trailing mean including the day, partial at the start, 2 places."""
+    cols = {}
+    for width in widths:
+        frame = _ordered(segment, day).rowsBetween(1 - width, Window.currentRow)
+        cols[f"avg_{width}d"] = mean_half_up(F.sum("incidents").over(frame),
+                                             F.count("incidents").over(frame), 2)
+    return dense.withColumns(cols)
+
+
+def forecast_targets(dense: DataFrame, segment: str, horizons=(1, 7),
+                     day: str = "opened_date") -> DataFrame:
+    """target_<h>d: the count exactly h days later (NULL past the end)."""
+    w = _ordered(segment, day)
+    return dense.withColumns({f"target_{h}d": F.lead("incidents", h).over(w) for h in horizons})
+
+
 def series_features(kpi: DataFrame, segment: str,
                     policy: IncidentPolicy = DEFAULT_POLICY,
                     day: str = "opened_date") -> DataFrame:
     """Gap-free daily series per segment with lags, trailing means and targets.
 
-    Segments are every value (NULL included) with a KPI row on any date;
-    counts only take days inside the calendar.  Lags and targets are NULL
-    past the edges; trailing means are partial at the start.
+    Daily counts, densified, then lags, means and targets; all windows share
+    one partitioning and ordering, so the plan has a single exchange after
+    the first aggregation.
     """
-    start, end = policy.calendar_start, policy.calendar_end
-    per_day = kpi.groupBy(segment, day).agg(F.count(F.lit(1)).alias("incidents"))
-    segments = per_day.select(segment).distinct()
-    grid = segments.select(segment, _days(start, end).alias(day),
-                           F.lit(0).cast("bigint").alias("incidents"))
-    observed = per_day.filter(F.col(day).between(F.lit(start), F.lit(end)))
-    dense = (grid.unionByName(observed)
-             .repartition(segment)
-             .groupBy(segment, day)
-             .agg(F.sum("incidents").alias("incidents")))
-
-    ordered = Window.partitionBy(segment).orderBy(day)
-    n = F.col("incidents")
-    features = [n.alias("incidents")]
-    features += [F.lag(n, k).over(ordered).alias(f"lag_{k}d") for k in policy.lags]
-    for width in policy.mean_widths:
-        frame = ordered.rowsBetween(1 - width, Window.currentRow)
-        features.append(mean_half_up(F.sum(n).over(frame), F.count(n).over(frame), 2)
-                        .alias(f"avg_{width}d"))
-    features += [F.lead(n, h).over(ordered).alias(f"target_{h}d") for h in policy.horizons]
-    return dense.select(day, segment, *features)
+    per_day = daily_counts(kpi, segment, day)
+    dense = densify_series(per_day, segment, policy.calendar_start, policy.calendar_end, day)
+    out = forecast_targets(moving_averages(lag_features(dense, segment, policy.lags, day),
+                                           segment, policy.mean_widths, day),
+                           segment, policy.horizons, day)
+    return out.select(day, segment, "incidents",
+                      *[f"lag_{k}d" for k in policy.lags],
+                      *[f"avg_{w}d" for w in policy.mean_widths],
+                      *[f"target_{h}d" for h in policy.horizons])
