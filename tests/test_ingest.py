@@ -67,3 +67,15 @@ def test_publish_replaces_data_and_schema(spark, scratch):
     assert scan_table(spark, "t_layer", "t_table").columns == ["id", "x"]
     versions = os.listdir(os.path.join(scratch, "t_layer", "t_table"))
     assert len(versions) == 2
+
+
+def test_replayed_batch_is_read_once(spark, scratch):
+    from ticketlake.streaming.live import _write_batch, read_batches
+    rows = spark.createDataFrame([("INC1", "f", ["priority"]), ("INC1", "f", ["priority"])],
+                                 "incident_id string, source_file string, reasons array<string>")
+    _write_batch(rows, f"{scratch}/q", 0)
+    _write_batch(rows, f"{scratch}/q", 0)
+    _write_batch(rows.limit(1), f"{scratch}/q", 1)
+    got = read_batches(spark, f"{scratch}/q")
+    assert got.filter("_batch_id = 0").count() == 2
+    assert got.count() == 3

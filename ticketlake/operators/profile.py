@@ -150,21 +150,29 @@ def outlier_breakdown(clean_with_token: DataFrame) -> DataFrame:
 
 
 def monthly_volume(bronze: DataFrame, policy: IncidentPolicy = DEFAULT_POLICY,
-                   first_month: str | None = None, last_month: str | None = None) -> DataFrame:
-    """Rows per opening month for all, monitoring-opened and KPI-reported rows.
-
-    Works on a batch or a streaming DataFrame; month bounds are ``yyyy-MM``.
+                   first_month: str | None = None, last_month: str | None = None,
+                   cohorts: Mapping[str, Column] | None = None) -> DataFrame:
+    """Rows per opening month for all rows and each cohort, in one scan.
+
+    ``cohorts`` maps an output column to a row predicate; the default counts
+    monitoring-opened and KPI-reported rows.  Months are ``yyyy-MM`` of the
+    parsed opening time (unparseable rows left out); bounds are inclusive.
+    Works on a batch or a streaming DataFrame.
     """
+    if cohorts is None:
+        cohorts = {
+            "monitoring_rows": F.col("opened_by") == policy.monitoring_channel,
+            "kpi_rows": token_flag("kpi_token", policy.true_token),
+        }
     month = month_of(parse_timestamp("opened_at"))
-    rows = bronze.select(month.alias("month"), "opened_by", "kpi_token").filter(F.col("month").isNotNull())
+    rows = bronze.withColumn("_month", month).filter(F.col("_month").isNotNull())
     if first_month:
-        rows = rows.filter(F.col("month") >= first_month)
+        rows = rows.filter(F.col("_month") >= first_month)
     if last_month:
-        rows = rows.filter(F.col("month") <= last_month)
-    return rows.groupBy("month").agg(
+        rows = rows.filter(F.col("_month") <= last_month)
+    return rows.groupBy(F.col("_month").alias("month")).agg(
         _count().alias("all_rows"),
-        F.count_if(F.col("opened_by") == policy.monitoring_channel).alias("monitoring_rows"),
-        F.count_if(token_flag("kpi_token", policy.true_token)).alias("kpi_rows"),
+        *[F.count_if(pred).alias(name) for name, pred in cohorts.items()],
     )
 
 
