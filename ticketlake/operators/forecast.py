@@ -90,6 +90,17 @@ def forecast(model: PipelineModel, frame: DataFrame, segment: str,
                          F.col(window.label).alias("actual"))
 
 
+def forecast_volume(frame: DataFrame, segment: str, model_dir: str | None = None,
+                    window: ForecastWindow = ForecastWindow()) -> tuple[PipelineModel, DataFrame]:
+    """Train the multi-segment model, persist it under ``model_dir``, and
+    forecast the test days.  Returns the model and the predictions."""
+    segments = frame.select(segment).distinct().count()
+    model = train_forecaster(frame, segment, segments, window)
+    if model_dir:
+        model.write().save(model_dir)
+    return model, forecast(model, frame, segment, window)
+
+
 def forecast_errors(predictions: DataFrame, baseline: DataFrame, segment: str) -> DataFrame:
     """Per segment: forecast MAE and RMSE next to the baseline's MAE."""
     err = F.col("actual") - F.col("predicted")

@@ -34,35 +34,31 @@ def seasonal_naive_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _trained(spark: SparkSession, data_dir: str, segment: str):
     frame = _frame(spark, data_dir, segment)
-    segments = frame.select(segment).distinct().count()
-    model = FC.train_forecaster(frame, segment, segments, WINDOW)
-    model.write().save(new_work_dir(spark, f"model-{segment}"))
-    return frame, model
+    model, predictions = FC.forecast_volume(frame, segment,
+                                            new_work_dir(spark, f"model-{segment}"), WINDOW)
+    return frame, model, predictions
 
 
 def forecast_kpi_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-week daily KPI volume per product for the test days."""
-    frame, model = _trained(spark, data_dir, "product")
-    return FC.forecast(model, frame, "product", WINDOW)
+    return _trained(spark, data_dir, "product")[2]
 
 
 def forecast_category_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-week daily KPI volume per category for the test days."""
-    frame, model = _trained(spark, data_dir, "category")
-    return FC.forecast(model, frame, "category", WINDOW)
+    return _trained(spark, data_dir, "category")[2]
 
 
 def forecast_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast MAE and RMSE per product beside the baseline's MAE."""
-    frame, model = _trained(spark, data_dir, "product")
-    predictions = FC.forecast(model, frame, "product", WINDOW)
+    frame, _, predictions = _trained(spark, data_dir, "product")
     baseline = FC.seasonal_naive_errors(frame, "product", WINDOW)
     return FC.forecast_errors(predictions, baseline, "product")
 
 
 def forecast_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global importance of each input feature of the product model."""
-    _, model = _trained(spark, data_dir, "product")
+    _, model, _ = _trained(spark, data_dir, "product")
     pairs = FC.feature_importances(model, "product")
     ranked = Window.orderBy(F.desc("importance"), F.asc("feature"))
     return (spark.createDataFrame(pairs, "feature string, importance double")
