@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.parsing import month_of
+from ticketlake.session import ship_with_tasks
 
 QUANTILE_ACCURACY = 10_000
 
@@ -78,3 +81,6 @@ def frequent_items(df: DataFrame, col: str, support: float = 0.01,
             .groupBy("item").agg(F.sum("count").alias("approx_rows"))
             .filter(F.col("approx_rows") >= (support - slack) * total)
             .select(F.col("item").alias(col), "approx_rows"))
+
+
+ship_with_tasks(sys.modules[__name__])

@@ -80,3 +80,15 @@ def ensure_local_dir(path: str) -> None:
     local = local_path(path)
     if local is not None:
         os.makedirs(local, exist_ok=True)
+
+
+def ship_with_tasks(module) -> None:
+    """Send ``module``'s functions to Python workers by value.
+
+    Functions that run inside tasks (``mapInPandas`` and state functions)
+    are then self-contained, so executors need only pandas, not this
+    package installed.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)

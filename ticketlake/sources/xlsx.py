@@ -14,6 +14,7 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
@@ -22,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlake.session import ship_with_tasks
+
 MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -132,3 +135,6 @@ def read_workbooks(spark: SparkSession, path: str, sheets: set[str] | None = Non
              .option("recursiveFileLookup", True).load(path)
              .select("path", "content").repartition(F.col("path")))
     return files.mapInPandas(_decode_batches(sheets), CELL_SCHEMA)
+
+
+ship_with_tasks(sys.modules[__name__])
