@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketlake.session import checkpointed
+
 
 def parent_links(bronze: DataFrame, key: str = "incident_id",
                  parent: str = "parent_id") -> DataFrame:
@@ -39,9 +41,8 @@ def resolve_roots(links: DataFrame, key: str = "incident_id", max_rounds: int =
     )
     # A ticket is done when its ancestor pointer reaches a root.
     roots = state.filter("root").select(F.col("id").alias("anc"))
-    state = (state.join(roots.withColumn("done", F.lit(True)), "anc", "left")
-             .select("id", "anc", "dist", F.coalesce("done", F.lit(False)).alias("done"))
-             .checkpoint())
+    state = checkpointed(state.join(roots.withColumn("done", F.lit(True)), "anc", "left")
+                         .select("id", "anc", "dist", F.coalesce("done", F.lit(False)).alias("done")))
     active = state.filter(~F.col("done")).count()
     for _ in range(max_rounds):
         if active == 0:
@@ -52,7 +53,7 @@ def resolve_roots(links: DataFrame, key: str = "incident_id", max_rounds: int =
                  .select("id", F.col("next_anc").alias("anc"),
                          (F.col("dist") + F.col("next_dist")).alias("dist"),
                          F.col("next_done").alias("done")))
-        state = state.filter("done").unionByName(moved).checkpoint()
+        state = checkpointed(state.filter("done").unionByName(moved))
         still = state.filter(~F.col("done")).count()
         if still == active:
             break

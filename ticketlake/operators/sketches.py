@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.parsing import month_of
-from ticketlake.session import ship_with_tasks
+from ticketlake.session import checkpointed, ship_with_tasks
 
 QUANTILE_ACCURACY = 10_000
 
@@ -72,9 +72,9 @@ def frequent_items(df: DataFrame, col: str, support: float = 0.01,
     ``n / (counters + 1)``.  Only the per-task summaries (at most ``counters``
     rows each) are shuffled; they are checkpointed so the input is read once.
     """
-    summaries = (df.select(F.col(col).cast("string").alias(col))
-                 .mapInPandas(_misra_gries(col, counters), "item string, count long, seen long")
-                 .checkpoint())
+    summaries = checkpointed(df.select(F.col(col).cast("string").alias(col))
+                             .mapInPandas(_misra_gries(col, counters),
+                                          "item string, count long, seen long"))
     total = summaries.agg(F.sum("seen")).scalar()
     slack = 1.0 / (counters + 1)
     return (summaries.filter(F.col("item").isNotNull())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ticketlake.operators import forecast as FC
 from ticketlake.operators import series as S
 from ticketlake.plans import inputs
-from ticketlake.session import new_work_dir
+from ticketlake.session import checkpointed, new_work_dir
 
 # Start of the stable regime used for training.
 STABLE_SINCE = dt.date(2025, 1, 1)
@@ -19,7 +19,7 @@ WINDOW = FC.ForecastWindow()
 
 def _frame(spark: SparkSession, data_dir: str, segment: str) -> DataFrame:
     series = S.series_features(inputs.kpi(spark, data_dir), segment)
-    return FC.training_frame(series, S.calendar_features(spark), STABLE_SINCE).checkpoint()
+    return checkpointed(FC.training_frame(series, S.calendar_features(spark), STABLE_SINCE))
 
 
 def forecast_training_frame(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,3 +92,13 @@ def ship_with_tasks(module) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(module)
+
+
+def checkpointed(df):
+    """``df`` materialised to the shared checkpoint folder, lineage cut.
+
+    Reliable checkpoints survive the loss of the executors that computed
+    them, unlike local ones.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint()
