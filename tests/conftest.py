@@ -42,3 +42,8 @@ def odd():
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="ticketlake-case-")
+
+
+@pytest.fixture(scope="session")
+def spark_session_for_property(spark):
+    return spark
