@@ -326,19 +326,22 @@ def exploration_report(bronze: DataFrame, sla_seconds: Mapping[int, int],
                        policy: IncidentPolicy = DEFAULT_POLICY) -> DataFrame:
     """Bronze quality and rule-consistency findings as (report, item, value) rows.
 
-    All row-level checks (coverage, missing values, rule audit, duration
-    reconciliation, outliers) share one scan and one aggregate; keys and
-    cardinalities add one aggregation each.  Everything runs as one job.
+    All row-level checks (volume, coverage, missing values, rule audit,
+    duration reconciliation, outliers) share one scan and one aggregate;
+    duplicate keys and cardinalities add one aggregation each.  Everything
+    runs as one job.
     """
-    from ticketlake.operators.clean import clean_incidents
+    from ticketlake.functions.parsing import sla_for_rank
 
     opened = parse_timestamp("opened_at")
     stated = parse_duration("duration_s")
     implied = implied_duration(opened, parse_timestamp("resolved_at"), parse_timestamp("closed_at"))
-    clean = clean_incidents(bronze, sla_seconds, policy)
+    rank = priority_rank("priority")
     reported = token_flag("kpi_token", policy.true_token)
-    rule = kpi_rule(priority_rank("priority"), F.col("parent_id").isNotNull(), F.col("status"),
+    rule = kpi_rule(rank, F.col("parent_id").isNotNull(), F.col("status"),
                     policy.kpi_ranks, policy.no_action_status)
+    outlier = reported & (stated > sla_for_rank(rank, sla_seconds).cast("bigint")
+                          * policy.outlier_factor)
     cols = [c for c in bronze.columns if not c.startswith("_")]
     known = stated.isNotNull() & implied.isNotNull()
     scalars = {
@@ -350,12 +353,12 @@ def exploration_report(bronze: DataFrame, sla_seconds: Mapping[int, int],
         "rule_audit__eligible_unflagged": F.count_if(~reported & rule),
         "duration__mismatched": F.count_if(known & (F.abs(stated - implied) > policy.duration_tolerance_s)),
         "duration__compared": F.count_if(known),
+        "duration__outliers": F.count_if(outlier),
+        "kpi__reported_rows": F.count_if(reported),
         **{f"missing_pct__{c}": F.lit(100.0) * F.count_if(F.col(c).isNull() | (F.col(c) == "nan")) / _count()
            for c in cols},
     }
     row_checks = bronze.agg(*[e.cast("double").alias(k) for k, e in scalars.items()])
-    outliers = clean.agg(F.count_if(F.col("duration_outlier")).cast("double").alias("duration__outliers"),
-                         F.count_if(F.col("kpi_reported")).cast("double").alias("kpi__reported_rows"))
     dupes = duplicate_keys(bronze).select(
         F.col("duplicate_keys").cast("double").alias("keys__duplicate_keys"),
         F.col("surplus_rows").cast("double").alias("keys__surplus_rows"))
@@ -369,4 +372,4 @@ def exploration_report(bronze: DataFrame, sla_seconds: Mapping[int, int],
                                         "config_item", "close_code"]).select(
         F.lit("cardinality").alias("report"), F.col("column_name").alias("item"),
         F.col("distinct_values").cast("double").alias("value"))
-    return long(row_checks).unionByName(long(outliers)).unionByName(long(dupes)).unionByName(card)
+    return long(row_checks).unionByName(long(dupes)).unionByName(card)

@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for: adaptive execution (runtime coalescing,
 # broadcast conversion by measured size, skew-join splitting), UTC session
-# time, and Arrow for the few pandas steps.
+# time, Arrow for the few pandas steps, and an off-heap state store.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -25,6 +25,10 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Keyed streaming state (first-seen tickets) grows with distinct keys;
+    # RocksDB keeps it off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
