@@ -277,16 +277,25 @@ def top_items(clean: DataFrame, col: str = "config_item", k: int = 20,
 
 
 def parent_child_counts(bronze: DataFrame) -> DataFrame:
-    """Per named parent: child rows, distinct children, and whether it exists."""
-    children = (bronze.filter(F.col("parent_id").isNotNull())
-                .groupBy("parent_id")
-                .agg(_count().alias("children"),
-                     F.count_distinct("incident_id").alias("distinct_children")))
-    known = bronze.select(F.col("incident_id").alias("parent_id")).distinct() \
-        .withColumn("_found", F.lit(True))
-    return (children.join(known, "parent_id", "left")
-            .select("parent_id", "children", "distinct_children",
-                    F.coalesce("_found", F.lit(False)).alias("parent_found")))
+    """Per named parent: child rows, distinct children, and whether it exists.
+
+    Child rows (keyed by the parent they name) and ticket rows (keyed by
+    their own number) are unioned and answered by one aggregation, so the
+    existence check needs no separate distinct and join.
+    """
+    kids = bronze.filter(F.col("parent_id").isNotNull()).select(
+        F.col("parent_id").alias("key"), F.col("incident_id").alias("child"),
+        F.lit(False).alias("is_ticket"))
+    tickets = bronze.select(F.col("incident_id").alias("key"),
+                            F.lit(None).cast("string").alias("child"),
+                            F.lit(True).alias("is_ticket"))
+    return (kids.unionByName(tickets).groupBy("key")
+            .agg(F.count("child").alias("children"),
+                 F.count_distinct("child").alias("distinct_children"),
+                 F.max("is_ticket").alias("parent_found"))
+            .filter(F.col("children") > 0)
+            .select(F.col("key").alias("parent_id"), "children", "distinct_children",
+                    "parent_found"))
 
 
 def file_lineage(bronze: DataFrame, landed: DataFrame) -> DataFrame:
