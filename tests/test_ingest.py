@@ -79,3 +79,11 @@ def test_replayed_batch_is_read_once(spark, scratch):
     got = read_batches(spark, f"{scratch}/q")
     assert got.filter("_batch_id = 0").count() == 2
     assert got.count() == 3
+
+
+def test_sizing_conf_bounds():
+    from ticketlake.session import sizing_conf
+    small = sizing_conf(10 * 1024 ** 2, 8)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    assert sizing_conf(100 * 1024 ** 4, 8000)["spark.sql.shuffle.partitions"] == "20000"
+    assert sizing_conf(1024 ** 4, 100)["spark.sql.shuffle.partitions"] == "4096"

@@ -106,3 +106,22 @@ def checkpointed(df):
     """
     work_root(df.sparkSession)
     return df.checkpoint()
+
+
+def sizing_conf(input_bytes: int, total_cores: int,
+                split_bytes: int = 256 * 1024 * 1024, max_partitions: int = 20_000) -> dict:
+    """File-split and shuffle sizing for a run over ``input_bytes`` of input.
+
+    Scan splits of ``split_bytes``; an initial shuffle width of one partition
+    per split (at least three per core, at most ``max_partitions``), which
+    adaptive execution then coalesces towards ``split_bytes`` per partition
+    once it has measured the real shuffle sizes.
+    """
+    splits = -(-int(input_bytes) // split_bytes)
+    width = min(max(splits, 3 * int(total_cores)), max_partitions)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+        "spark.sql.shuffle.partitions": str(width),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(width),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(split_bytes),
+    }
