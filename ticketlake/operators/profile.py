@@ -382,3 +382,34 @@ def exploration_report(bronze: DataFrame, sla_seconds: Mapping[int, int],
         F.lit("cardinality").alias("report"), F.col("column_name").alias("item"),
         F.col("distinct_values").cast("double").alias("value"))
     return long(row_checks).unionByName(long(dupes)).unionByName(card)
+
+
+def resolution_stats(clean: DataFrame, group: str = "team") -> DataFrame:
+    """Resolution time (opening to resolution, else closure) per group and month.
+
+    Rows whose times do not both parse count in ``rows`` but not in
+    ``timed``; mean, min and max are over the timed rows.
+    """
+    secs = implied_duration(F.col("opened_at"), F.col("resolved_at"), F.col("closed_at"))
+    return (clean.select(group, month_of("opened_date").alias("month"), secs.alias("_s"))
+            .groupBy(group, "month")
+            .agg(_count().alias("rows"), F.count("_s").alias("timed"),
+                 F.avg("_s").alias("mean_s"), F.min("_s").alias("min_s"),
+                 F.max("_s").alias("max_s")))
+
+
+def breach_flag_audit(kpi: DataFrame) -> DataFrame:
+    """Per month: the source's breach flag against duration over SLA.
+
+    ``computed_breaches`` counts KPI rows whose duration exceeds their SLA;
+    ``flag_only`` and ``duration_only`` count rows where just one side says
+    breached (rows with an unknown side count in neither).
+    """
+    over = F.col("duration_s") > F.col("sla_s").cast("bigint")
+    flag = F.col("kpi_breached")
+    return (kpi.groupBy(month_of("opened_date").alias("month"))
+            .agg(_count().alias("kpi_rows"),
+                 F.count_if(flag).alias("flagged_breaches"),
+                 F.count_if(over).alias("computed_breaches"),
+                 F.count_if(flag & ~over).alias("flag_only"),
+                 F.count_if(~flag & over).alias("duration_only")))

@@ -49,6 +49,8 @@ JOBS = {
     "file_lineage_summary": explore.file_lineage_summary,
     "late_arrival_profile": explore.late_arrival_profile,
     "explore_bronze_report": explore.explore_bronze_report,
+    "resolution_time_by_team_month": explore.resolution_time_by_team_month,
+    "breach_flag_audit_by_month": explore.breach_flag_audit_by_month,
     "convert_workbooks_to_landing": files.convert_workbooks_to_landing,
     "read_csv_exports": files.read_csv_exports,
     "workbook_header_check": files.workbook_header_check,

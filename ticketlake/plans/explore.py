@@ -155,3 +155,13 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def explore_bronze_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exploration job: bronze quality and rule findings in one report."""
     return A.exploration_report(inputs.bronze(spark, data_dir), inputs.sla_seconds(spark, data_dir))
+
+
+def resolution_time_by_team_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolution-time statistics per team and opening month."""
+    return A.resolution_stats(inputs.clean(spark, data_dir), "team")
+
+
+def breach_flag_audit_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source's breach flag against duration over SLA, per month."""
+    return A.breach_flag_audit(inputs.kpi(spark, data_dir))
