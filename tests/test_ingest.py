@@ -3,7 +3,6 @@
 import os
 import time
 
-import pytest
 from pyspark.sql import functions as F
 
 from ticketlake.sources.landing import land_extract, stringify
