@@ -74,7 +74,7 @@ def train_forecaster(frame: DataFrame, segment: str, segments: int,
     indexer = StringIndexer(inputCol=segment, outputCol=f"{segment}_index",
                             handleInvalid="keep", stringOrderType="alphabetAsc")
     assembler = VectorAssembler(inputCols=_features(segment), outputCol="features")
-    model = GBTRegressor(featuresCol="features", labelCol=window.label, maxIter=40, maxDepth=4,
+    model = GBTRegressor(featuresCol="features", labelCol=window.label, maxIter=25, maxDepth=4,
                          stepSize=0.1, subsamplingRate=0.8, maxBins=max(32, segments + 2),
                          seed=seed)
     return Pipeline(stages=[indexer, assembler, model]).fit(
