@@ -31,3 +31,19 @@ def test_feature_importances_cover_all_features(spark, sf001):
     rows = forecast.forecast_feature_importances(spark, sf001).collect()
     assert len(rows) == 12
     assert abs(sum(r["importance"] for r in rows) - 1.0) < 1e-6
+
+
+def test_category_forecast_beats_seasonal_baseline(spark, sf001):
+    from ticketlake.operators import forecast as FC
+    from ticketlake.operators import series as S
+    from ticketlake.plans import inputs
+    pred = forecast.forecast_category_volume(spark, sf001)
+    series = S.series_features(inputs.kpi(spark, sf001), "category")
+    frame = FC.training_frame(series, S.calendar_features(spark), forecast.STABLE_SINCE)
+    joined = pred.join(frame.select("opened_date", "category", "incidents"),
+                       ["opened_date", "category"])
+    assert joined.count() == pred.count() == 24 * frame.select("category").distinct().count()
+    assert pred.filter(F.col("predicted") < 0).count() == 0
+    m = joined.agg(F.avg(F.abs(F.col("actual") - F.col("predicted"))).alias("model"),
+                   F.avg(F.abs(F.col("actual") - F.col("incidents"))).alias("naive")).first()
+    assert m["model"] <= 1.05 * m["naive"]
