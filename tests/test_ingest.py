@@ -86,3 +86,12 @@ def test_sizing_conf_bounds():
     assert small["spark.sql.shuffle.partitions"] == "24"
     assert sizing_conf(100 * 1024 ** 4, 8000)["spark.sql.shuffle.partitions"] == "20000"
     assert sizing_conf(1024 ** 4, 100)["spark.sql.shuffle.partitions"] == "4096"
+
+
+def test_rename_source_columns(spark):
+    from ticketlake.policy import PORTUGUESE_HEADERS
+    from ticketlake.sources.landing import rename_source_columns
+    cols = list(PORTUGUESE_HEADERS) + ["_source_file"]
+    df = spark.createDataFrame([tuple(["x"] * len(cols))], ", ".join(f"`{c}` string" for c in cols))
+    out = rename_source_columns(df)
+    assert out.columns == list(SOURCE_COLUMNS) + ["_source_file"]
