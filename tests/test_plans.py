@@ -34,3 +34,11 @@ def test_series_windows_share_one_exchange(spark, sf001):
     window_part = plan[:plan.index("Union")]
     assert window_part.count("Exchange") == 1
     assert "SinglePartition" not in plan
+
+
+def test_dimension_joins_broadcast_at_run_time(spark, sf001):
+    fact = gold.star_tables(spark, inputs.clean(spark, sf001))["fact_incident"]
+    fact.write.format("noop").mode("overwrite").save()
+    plan = _plan(fact)
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
