@@ -1,7 +1,8 @@
 """The corpus operators over the tables of a data folder.
 
 Every job is ``job(spark, data_dir) -> DataFrame`` over ``documents``,
-``benchmark`` and ``labels``, with one row per document.
+``benchmark`` and ``labels``, with one row per document, but for
+``formatted_conversations``, which takes the turns themselves.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.llm import bpe, decontaminate, exact_dedup, near_dedup, quality
+from ticketlake.llm import (bpe, chat_format, decontaminate, exact_dedup, line_dedup, near_dedup, quality,
+                            secret_scan, sharding, substring_dedup)
 from ticketlake.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -72,3 +74,44 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
         score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPTED_SCORE).cast("int"))
+
+
+def documents_with_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of secrets in every document: known forms and strings that look random."""
+    docs = read_table(spark, data_dir, "documents")
+    weights = secret_scan.train(secret_scan.random_strings(spark).unionByName(secret_scan.identifiers(docs)))
+    found = secret_scan.find_secrets(docs, weights)
+    counts = [secret_scan.count_kind(F.col("known"), kind).alias(f"n_{kind}") for kind in secret_scan.KNOWN]
+    return found.select("doc_id", *counts,
+                        F.sha2(secret_scan.span_list(F.col("known")), 256).alias("base_sha256"),
+                        secret_scan.span_list(F.array_sort(F.concat("known", "random"))).alias("spans"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Sizes and digests of formatted conversations, taken from the formatted text itself."""
+    read = (chat_format.format_conversations(turns)
+            .select("conv_id", "in_order", F.length("text").cast("long").alias("formatted_chars"),
+                    chat_format.read_turns(F.col("text")).alias("turns"),
+                    chat_format.learnt_text(F.col("segments")).alias("learnt")))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
+                       F.length("learnt").cast("long").alias("loss_chars"), F.sha2("learnt", 256).alias("loss_sha256"),
+                       "formatted_chars", "in_order")
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight shards whose numbers of documents differ by one at most."""
+    rows = sharding.assign_shards(read_table(spark, data_dir, "documents"), shards=8)
+    return rows.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                       F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document less the 50-word passages that an earlier one holds."""
+    kept = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_with_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lines of every document repeat an earlier one, small differences included."""
+    return line_dedup.repeated_lines(read_table(spark, data_dir, "documents"))
