@@ -43,7 +43,8 @@ def parse_duration(c, name: str = "duration_s", strict: bool = False) -> Column:
     ``'12.0'`` is 12; ``'nan'``, ``''`` and other non-numbers are NULL.
     """
     raw = _col(c)
-    value = raw.try_cast("decimal(38,6)").try_cast("bigint")
+    whole = F.regexp_extract(raw, r"^\s*([+-]?\d+)(?:\.\d*)?\s*$", 1)
+    value = F.when(whole != "", whole.try_cast("bigint")).otherwise(raw.try_cast("decimal(38,6)").try_cast("bigint"))
     return _strict(value, raw, name, strict)
 
 

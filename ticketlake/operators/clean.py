@@ -34,23 +34,18 @@ CLEAN_COLUMNS = (
     "duration_outlier",
 )
 
-# The largest SLA table accepted for inlining into the plan as a CASE chain.
-MAX_SLA_ROWS = 1000
-
 
 def sla_mapping(sla_policy: DataFrame, rank_col: str = "priority_rank",
                 seconds_col: str = "sla_seconds") -> dict[int, int]:
-    """Read a small SLA table (rank, seconds) into a dict.
+    """Seconds per priority rank.
 
-    The table is configuration, not data: it is refused above MAX_SLA_ROWS
-    rows, so inlining it never moves a growing table through the driver.
+    Ranks are one digit, so at most ten rows reach the driver however long the
+    table is; of several rows for a rank the longest target counts.
     """
-    rows = (sla_policy.select(F.col(rank_col).cast("int"),
-                              F.col(seconds_col).cast("int"))
-            .limit(MAX_SLA_ROWS + 1).collect())
-    if len(rows) > MAX_SLA_ROWS:
-        raise ValueError(f"SLA table has more than {MAX_SLA_ROWS} rows")
-    return {r[0]: r[1] for r in rows if r[0] is not None}
+    rank = F.col(rank_col).cast("int")
+    rows = (sla_policy.where(rank.between(0, 9)).groupBy(rank.alias("rank"))
+            .agg(F.max(F.col(seconds_col).cast("int")).alias("seconds")).collect())
+    return {r["rank"]: r["seconds"] for r in rows}
 
 
 def parse_priority(df: DataFrame, col: str = "priority", strict: bool = False) -> DataFrame:

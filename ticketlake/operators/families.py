@@ -31,7 +31,7 @@ def parent_links(bronze: DataFrame, key: str = "incident_id",
     return tickets.join(counted, key, "left")
 
 
-def resolve_roots(links: DataFrame, key: str = "incident_id", max_rounds: int = 64) -> DataFrame:
+def resolve_roots(links: DataFrame, key: str = "incident_id") -> DataFrame:
     """(key, root_id, depth) for every ticket of ``links`` (key, parent)."""
     state = links.select(
         F.col(key).alias("id"),
@@ -44,9 +44,7 @@ def resolve_roots(links: DataFrame, key: str = "incident_id", max_rounds: int =
     state = checkpointed(state.join(roots.withColumn("done", F.lit(True)), "anc", "left")
                          .select("id", "anc", "dist", F.coalesce("done", F.lit(False)).alias("done")))
     active = state.filter(~F.col("done")).count()
-    for _ in range(max_rounds):
-        if active == 0:
-            break
+    while active:
         lookup = state.select(F.col("id").alias("anc"), F.col("anc").alias("next_anc"),
                               F.col("dist").alias("next_dist"), F.col("done").alias("next_done"))
         moved = (state.filter(~F.col("done")).join(lookup, "anc", "left")

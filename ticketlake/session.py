@@ -79,13 +79,6 @@ def local_path(path: str) -> str | None:
     return path
 
 
-def ensure_local_dir(path: str) -> None:
-    """Create ``path`` when it is on the local file system."""
-    local = local_path(path)
-    if local is not None:
-        os.makedirs(local, exist_ok=True)
-
-
 def ship_with_tasks(module) -> None:
     """Send ``module``'s functions to Python workers by value.
 

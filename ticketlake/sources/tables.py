@@ -38,24 +38,17 @@ def write_version(df: DataFrame, layer: str, name: str, root: str,
 
 
 def activate_version(spark: SparkSession, layer: str, name: str, root: str,
-                     path: str, attempts: int = 3) -> DataFrame:
+                     path: str) -> DataFrame:
     """Point the catalog entry ``layer.name`` at a written version.
 
-    Retried when another job repoints the same entry at the same moment; the
-    last repoint wins, and both versions stay on storage.
+    The entry is a view, which the catalog replaces in one step: readers see
+    the old version or the new one, and there is never a moment without either.
     """
-    table = f"{_quote(layer)}.{_quote(name)}"
+    view = f"{_quote(layer)}.{_quote(name)}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(layer)} "
               f"LOCATION '{root.rstrip('/')}/{layer}'")
-    for attempt in range(attempts):
-        try:
-            spark.sql(f"DROP TABLE IF EXISTS {table}")
-            spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
-            break
-        except Exception as err:
-            if "TABLE_OR_VIEW_ALREADY_EXISTS" not in str(err) or attempt + 1 == attempts:
-                raise
-    return spark.table(table)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{_quote(path)}")
+    return spark.table(view)
 
 
 def publish_table(df: DataFrame, layer: str, name: str, root: str,
