@@ -2,7 +2,7 @@
 
 Published tables are immutable parquet versions under
 ``<root>/<layer>/<name>/v<time>-<id>``; publishing a new version re-points
-the catalog entry ``<layer>.<name>`` to it, so readers switch from the old
+the view ``<layer>.<name>`` to it, so readers switch from the old
 data and schema to the new ones at once and a failed write never leaves a
 half-replaced table behind.  Old versions are kept for rollback and are left
 to a retention job.
