@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ticketlake.functions.parsing import parse_duration
 from ticketlake.operators import series as S
 from ticketlake.operators import star as G
-from ticketlake.plans import gold, inputs
+from ticketlake.plans import gold, inputs, silver
 
 
 def test_cleaning_and_fact_keep_every_row(spark, odd):
@@ -52,3 +52,13 @@ def test_duration_parse_truncates_decimal_text(spark_session_for_property, value
            .select(parse_duration("d")).collect()]
     want = [int(decimal.Decimal(t).to_integral_value(rounding=decimal.ROUND_DOWN)) for t in texts]
     assert got == want
+
+
+def test_config_item_series_keeps_every_kpi_row_of_the_calendar(spark, sf001):
+    series = silver.build_series_config_item(spark, sf001)
+    kpi = silver.kpi_incident_rows(spark, sf001)
+    expected = kpi.where("opened_date between '2023-01-02' and '2025-12-31'").groupBy("config_item").count()
+    found = series.groupBy("config_item").agg(F.sum("incidents").alias("count"), F.count("opened_date").alias("days"))
+    assert found.where("days != 1095").count() == 0
+    assert found.where("count > 0").select("config_item", "count").exceptAll(expected).count() == 0
+    assert expected.exceptAll(found.select("config_item", "count")).count() == 0

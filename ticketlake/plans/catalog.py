@@ -1,6 +1,6 @@
 """Every runnable job by name."""
 
-from ticketlake.plans import explore, families, files, forecast, gold, silver, sketches
+from ticketlake.plans import explore, families, files, forecast, gold, operations, silver, sketches
 
 JOBS = {
     "build_silver_incidents": silver.build_silver_incidents,
@@ -11,6 +11,7 @@ JOBS = {
     "build_series_category": silver.build_series_category,
     "build_series_priority": silver.build_series_priority,
     "build_series_team": silver.build_series_team,
+    "build_series_config_item": silver.build_series_config_item,
     "rows_outside_calendar": silver.rows_outside_calendar,
     "priority_parse_table": silver.priority_parse_table,
     "build_dim_product": gold.build_dim_product,
@@ -57,6 +58,10 @@ JOBS = {
     "landed_file_row_check": files.landed_file_row_check,
     "validate_extract_rows": files.validate_extract_rows,
     "latest_incident_versions": files.latest_incident_versions,
+    "silver_current_incidents": operations.silver_current_incidents,
+    "alert_episodes": operations.alert_episodes,
+    "open_backlog_by_team_day": operations.open_backlog_by_team_day,
+    "rising_critical_priorities": operations.rising_critical_priorities,
     "incident_family_roots": families.incident_family_roots,
     "incident_family_sizes": families.incident_family_sizes,
     "approx_duration_quantiles": sketches.approx_duration_quantiles,

@@ -3,7 +3,8 @@
 Each ``<name>.sql`` file beside the jobs states in plain SQL what the job of
 the same name returns.  Files may refer to the shared views
 ``parsed_extract``, ``clean_incidents``, ``kpi_incidents`` and ``calendar``; ``reference_sql``
-prepends their definitions as common table expressions.
+prepends their definitions as common table expressions.  ``current_incidents``
+is the clean table over the latest version of each ticket.
 """
 
 from __future__ import annotations
@@ -12,10 +13,14 @@ import re
 from pathlib import Path
 
 HERE = Path(__file__).parent
-SHARED_VIEWS = ("parsed_extract", "clean_incidents", "kpi_incidents", "calendar")
+SHARED_VIEWS = ("parsed_extract", "clean_incidents", "kpi_incidents", "calendar", "latest_versions", "current_incidents")
 
 
 def _read(name: str) -> str:
+    if name == "latest_versions":
+        return _read("latest_incident_versions")
+    if name == "current_incidents":
+        return _read("clean_incidents").replace("incident_extract", "latest_versions")
     text = (HERE / f"{name}.sql").read_text()
     lines = [ln for ln in text.splitlines() if not ln.lstrip().startswith("--")]
     return "\n".join(lines).strip().rstrip(";")

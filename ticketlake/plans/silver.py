@@ -61,6 +61,12 @@ def build_series_team(spark: SparkSession, data_dir: str) -> DataFrame:
     return _series(spark, data_dir, "team")
 
 
+def build_series_config_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free daily KPI series per configuration item; publish ``silver.series_config_item``."""
+    return publish_table(_series(spark, data_dir, "config_item"), "silver", "series_config_item",
+                         inputs.warehouse(spark))
+
+
 def rows_outside_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows per opening day that is NULL or outside the calendar."""
     return outside_rows(inputs.clean(spark, data_dir))
