@@ -14,5 +14,5 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     did it, and columnar files take less room than a checkpoint.
     """
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
