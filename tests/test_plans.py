@@ -2,9 +2,11 @@
 incident rows, and pushdown into the Parquet scan."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from ticketlake.plans import explore, gold, inputs, silver
 from ticketlake.operators import series as S
+from ticketlake.plans import explore, gold, inputs, silver
+from ticketlake.sources.tables import read_table
 
 
 def _plan(df):
@@ -29,16 +31,34 @@ def test_kpi_filter_and_columns_reach_the_scan(spark, sf001):
     assert "ReadSchema: struct<product:string,opened_at:string,kpi_token:string>" in plan
 
 
-def test_series_windows_share_one_exchange(spark, sf001):
+def test_series_read_incidents_once_and_windows_share_one_exchange(spark, sf001):
     plan = _plan(S.series_features(inputs.kpi(spark, sf001), "product"))
-    window_part = plan[:plan.index("Union")]
-    assert window_part.count("Exchange") == 1
+    assert plan.count("FileScan parquet") == 1
+    assert plan.count("Exchange hashpartitioning") == 2
     assert "SinglePartition" not in plan
 
 
-def test_dimension_joins_broadcast_at_run_time(spark, sf001):
-    fact = gold.star_tables(spark, inputs.clean(spark, sf001))["fact_incident"]
-    fact.write.format("noop").mode("overwrite").save()
-    plan = _plan(fact)
-    assert "BroadcastHashJoin" in plan
-    assert "SortMergeJoin" not in plan
+def test_fact_rows_are_not_shuffled_to_join_dimensions(spark, sf001):
+    """Even where the incident table is far larger than what Spark broadcasts."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        plan = _plan(gold.star_tables(spark, inputs.clean(spark, sf001))["fact_incident"])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("BroadcastHashJoin") == 3
+    assert "Exchange hashpartitioning" not in plan
+
+
+def test_published_facts_keep_their_names_when_keys_move(spark, sf001, tmp_path):
+    """A product that sorts first, made up for the test, moves every product key."""
+    rows = inputs.bronze(spark, sf001)
+    added = rows.limit(1).withColumn("product", F.lit("  first of all"))
+    rows.unionByName(added).write.parquet(f"{tmp_path}/incident_extract.parquet")
+    read_table(spark, sf001, "sla_policy").write.parquet(f"{tmp_path}/sla_policy.parquet")
+    gold.build_fact_incident(spark, sf001)
+    gold.build_dim_product(spark, str(tmp_path))
+    named = spark.table("gold.fact_incident").join(spark.table("gold.dim_product"), "product_key")
+    expected = inputs.clean(spark, str(tmp_path)).where("product is not null").groupBy("incident_id", "product").count()
+    found = named.groupBy("incident_id", "product").count()
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()

@@ -3,9 +3,9 @@
 The series grid has one row per calendar day and segment, whatever the input
 size, so the heavy work is the first partial aggregation over the KPI rows;
 everything after it runs on at most days x segments rows.  Densifying uses a
-generator and a union, not a join, and the zero-fill aggregate and all the
-window functions share one hash partitioning by segment, so after the first
-aggregation there is a single exchange.
+generator, not a join, and the zero-fill aggregate and all the window functions
+share one hash partitioning by segment, so after the first aggregation there is
+a single exchange.
 """
 
 from __future__ import annotations
@@ -76,17 +76,17 @@ def densify_series(per_day: DataFrame, segment: str, start: dt.date, end: dt.dat
     """Every calendar day for every segment of ``per_day``; absent counts are 0.
 
     Segments come from all of ``per_day`` (any date, NULL included); counts
-    only from days inside the calendar.  The grid is generated per segment
-    and unioned with the counts (no join), then hash-partitioned by segment
-    so the window functions that follow need no further exchange.
+    only from days inside the calendar.  Each segment gathers its counts, at
+    most one row per calendar day, and adds a zero for every day, so
+    ``per_day`` is computed once and the window functions that follow need no
+    further exchange.
     """
-    segments = per_day.select(segment).distinct()
-    grid = segments.select(segment, _days(start, end).alias(day),
-                           F.lit(0).cast("bigint").alias("incidents"))
-    observed = per_day.filter(F.col(day).between(F.lit(start), F.lit(end))) \
-        .select(segment, day, "incidents")
-    return (grid.unionByName(observed)
-            .repartition(segment)
+    inside = F.col(day).between(F.lit(start), F.lit(end))
+    zeros = F.transform(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY")),
+                        lambda d: F.struct(d.alias("day"), F.lit(0).cast("bigint").alias("incidents")))
+    observed = F.collect_list(F.when(inside, F.struct(F.col(day).alias("day"), "incidents")))
+    return (per_day.groupBy(segment).agg(observed.alias("observed"))
+            .select(segment, F.inline(F.concat(zeros, "observed")).alias(day, "incidents"))
             .groupBy(segment, day)
             .agg(F.sum("incidents").alias("incidents")))
 
