@@ -43,19 +43,22 @@ def resolve_roots(links: DataFrame, key: str = "incident_id") -> DataFrame:
     roots = state.filter("root").select(F.col("id").alias("anc"))
     state = checkpointed(state.join(roots.withColumn("done", F.lit(True)), "anc", "left")
                          .select("id", "anc", "dist", F.coalesce("done", F.lit(False)).alias("done")))
-    active = state.filter(~F.col("done")).count()
-    while active:
-        lookup = state.select(F.col("id").alias("anc"), F.col("anc").alias("next_anc"),
-                              F.col("dist").alias("next_dist"), F.col("done").alias("next_done"))
-        moved = (state.filter(~F.col("done")).join(lookup, "anc", "left")
-                 .select("id", F.col("next_anc").alias("anc"),
-                         (F.col("dist") + F.col("next_dist")).alias("dist"),
-                         F.col("next_done").alias("done")))
-        state = checkpointed(state.filter("done").unionByName(moved))
-        still = state.filter(~F.col("done")).count()
-        if still == active:
+    # Resolved tickets are looked up but never written again.
+    settled, open_ = state.filter("done"), state.filter("not done")
+    left = open_.count()
+    while left:
+        lookup = settled.unionByName(open_).select(
+            F.col("id").alias("anc"), F.col("anc").alias("next_anc"),
+            F.col("dist").alias("next_dist"), F.col("done").alias("next_done"))
+        moved = checkpointed(open_.join(lookup, "anc", "left")
+                             .select("id", F.col("next_anc").alias("anc"),
+                                     (F.col("dist") + F.col("next_dist")).alias("dist"),
+                                     F.col("next_done").alias("done")))
+        settled, open_ = settled.unionByName(moved.filter("done")), moved.filter("not done")
+        before, left = left, open_.count()
+        if left == before:
             break
-        active = still
+    state = settled.unionByName(open_)
     return state.select(
         F.col("id").alias(key),
         F.when(F.col("done"), F.col("anc")).alias("root_id"),
