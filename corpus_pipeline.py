@@ -11,14 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.llm import bpe, corpus, decontaminate, exact_dedup, near_dedup, quality
+from ticketlake.llm.stored import stored
 from ticketlake.session import new_work_dir
 from ticketlake.sources.tables import read_table
 
+ROW = "row_key"
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose id ``dropped`` holds; a null id equals a null id."""
-    gone = dropped.select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["dropped_id"]), "left_anti")
+
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` written once with a number of its own for every row.
+
+    Ids may be missing or repeated.  The numbers are stored because they could
+    differ each time the rows are read.
+    """
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-documents")
+
+
+def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``keyed`` less the rows whose number ``dropped`` holds, and without the numbers."""
+    return keyed.join(dropped.select(ROW), ROW, "left_anti").drop(ROW)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,20 +39,29 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return _without(docs, exact_dedup.exact_duplicates(docs).where("not kept"))
+    """One document of each group of equal texts: the one with the largest id, and of several the last row."""
+    keyed = _with_row_keys(docs)
+    ordered = keyed.select(F.struct("doc_id", ROW).alias("id"), "text")
+    copies = exact_dedup.exact_duplicates(ordered, id_col="id").where("not kept")
+    return _without(keyed, copies.select(f"id.{ROW}"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each near-duplicate group."""
-    groups = near_dedup.near_duplicates(docs)
-    return _without(docs, groups.where("not (doc_id <=> component_id)"))
+    """One document of each near-duplicate group: the one with the smallest id, and of several the first row.
+
+    A document without an id stays only where its whole group has none.
+    """
+    keyed = _with_row_keys(docs)
+    ordered = keyed.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW).alias("id"), "text")
+    copies = near_dedup.near_duplicates(ordered, id_col="id").where("id != component_id")
+    return _without(keyed, copies.select(f"id.{ROW}"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that repeat no benchmark passage."""
-    found = decontaminate.contamination(docs, read_table(spark, data_dir, "benchmark"))
-    return _without(docs, found.where("n_hit > 0"))
+    keyed = _with_row_keys(docs)
+    found = decontaminate.contamination(keyed, read_table(spark, data_dir, "benchmark"), id_col=ROW)
+    return _without(keyed, found.where("n_hit > 0"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

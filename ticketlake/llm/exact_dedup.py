@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ticketlake.session import new_work_dir
 
@@ -64,8 +65,7 @@ def build_index(texts: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataF
     (entries.withColumn("bucket", F.element_at(F.lit(directory), _slot(F.col("key")) + 1))
      .repartition(directory[-1] + 1, "bucket").sortWithinPartitions("bucket", "key")
      .write.partitionBy("bucket").parquet(index))
-    return spark.read.schema("key bigint, text_sha256 string, keep_id bigint, group_size bigint, "
-                             "bucket int").parquet(index)
+    return spark.read.schema(T.StructType([*entries.schema, T.StructField("bucket", T.IntegerType())])).parquet(index)
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
