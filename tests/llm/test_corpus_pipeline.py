@@ -35,3 +35,12 @@ def test_dropped_documents_take_no_others_with_their_id_along(spark, benchmark_d
         [(6, text(1)), *alone], key=lambda r: (r[0] is None, r))
     assert left(spark, corpus_pipeline.drop_contaminated, [(7, text(1)), (None, text(1)), *alone], benchmark_dir) == sorted(
         alone, key=lambda r: (r[0] is None, r))
+
+
+def test_one_row_of_each_group_stays_when_rows_repeat(spark):
+    near = text(1)[:-1] + "x"
+    rows = [(1, text(1)), (2, text(2)), (None, text(3))]
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        assert left(spark, stage, rows * 3) == rows
+    assert left(spark, corpus_pipeline.drop_near_copies, [(5, near), (5, text(1)), (5, near), (None, near)]) in (
+        [(5, near)], [(5, text(1))])
