@@ -36,3 +36,8 @@ def test_models_tell_random_strings_from_identifiers(spark):
     right = sum((len(r["random"]) == 1) == bool(r["doc_id"] % 2) for r in found)
     assert right >= 198
     assert all((s["start"], s["end"]) == (2, 32) for r in found if r["doc_id"] % 2 for s in r["random"])
+
+
+def test_identifiers_of_all_documents_are_learnt(spark):
+    docs = spark.range(2500).selectExpr("if(id % 5 = 0, null, id) as doc_id", "'some_name 12' as text")
+    assert secret_scan.identifiers(docs).count() == 2500

@@ -32,14 +32,10 @@ def random_strings(spark: SparkSession, count: int = 20_000) -> DataFrame:
         F.lit(1).alias("label"))
 
 
-def identifiers(docs: DataFrame, max_documents: int = 2_000, id_col: str = "doc_id",
-                text_col: str = "text") -> DataFrame:
-    """Words without digits, labelled 0, from the documents with the lowest hash of their id."""
-    chosen = (docs.select(F.col(id_col).alias("id")).where("id is not null")
-              .orderBy(F.xxhash64("id"), "id").limit(max_documents))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
-    return texts.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z_-]{4,}"), F.lit(0))).alias("string"),
-                        F.lit(0).alias("label"))
+def identifiers(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Words without digits of all documents, labelled 0."""
+    return docs.select(F.explode(F.regexp_extract_all(text_col, F.lit("[A-Za-z_-]{4,}"), F.lit(0))).alias("string"),
+                       F.lit(0).alias("label"))
 
 
 def _pair_number(string: Column, at: Column) -> Column:
