@@ -1,19 +1,20 @@
 """The corpus operators over the tables of a data folder.
 
 Every job is ``job(spark, data_dir) -> DataFrame`` over ``documents``,
-``benchmark`` and ``labels``, with one row per document, but for
-``formatted_conversations``, which takes the turns themselves.
+``benchmark`` and ``labels``, with one row per document, or over ``embeddings``
+with one row per vector.  ``formatted_conversations`` and
+``repaired_conversations`` take the turns themselves.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketlake.llm import (bpe, chat_format, decontaminate, exact_dedup, line_dedup, near_dedup, quality,
-                            secret_scan, sharding, substring_dedup)
+from ticketlake.llm import (bpe, chat_format, clustering, conversation_repair, decontaminate, exact_dedup, line_dedup,
+                            near_dedup, quality, secret_scan, sharding, substring_dedup)
 from ticketlake.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -115,3 +116,31 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_with_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which lines of every document repeat an earlier one, small differences included."""
     return line_dedup.repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest centroid of every embedding, with sums of squared distances and the centroid's digest."""
+    found = clustering.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    digests = spark.createDataFrame([(k, ",".join(map(str, c))) for k, c in enumerate(found.centroids)],
+                                    "cluster int, components string")
+    inertia = found.vectors.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    per_cluster = (inertia.join(digests, "cluster")
+                   .select("cluster", "cluster_inertia",
+                           F.sum("cluster_inertia").over(Window.partitionBy()).alias("inertia"),
+                           F.sha2("components", 256).alias("centroid_sha256")))
+    # One row per centroid.
+    return found.vectors.join(F.broadcast(per_cluster), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation named in ``conversations``.
+
+    One that has no turns left gets zeros, no edits and the digest of nothing.
+    """
+    report = conversation_repair.summarize_repairs(conversation_repair.repair_conversations(turns))
+    ids = conversations.select("conv_id").distinct()
+    return (ids.join(report, F.col("conv_id").eqNullSafe(F.col("id")), "left")
+            .select("conv_id", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in conversation_repair.COUNTS],
+                    F.coalesce("audit", F.lit("")).alias("audit"),
+                    F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")))

@@ -16,3 +16,25 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, purpose)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Latest:
+    """A stored table that each round of an iteration replaces by its next version.
+
+    The version before is deleted once the new one is complete, so an iteration
+    needs room for two versions however many rounds it has.
+    """
+
+    def __init__(self, purpose: str):
+        self.purpose = purpose
+        self._path = None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """``df`` written as the newest version and read again."""
+        spark, before = df.sparkSession, self._path
+        self._path = new_work_dir(spark, self.purpose)
+        df.write.option("compression", "zstd").parquet(self._path)
+        if before:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(before)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return spark.read.schema(df.schema).parquet(self._path)
