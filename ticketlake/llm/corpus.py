@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlake.llm import (bpe, chat_format, clustering, conversation_repair, decontaminate, exact_dedup, line_dedup,
-                            near_dedup, quality, secret_scan, sharding, substring_dedup)
+                            near_dedup, quality, secret_scan, sharding, substring_dedup, suffix_dedup)
 from ticketlake.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -113,6 +113,13 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document less the 200-byte passages that occur at another place as well."""
+    kept = suffix_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                       F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def documents_with_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which lines of every document repeat an earlier one, small differences included."""
     return line_dedup.repeated_lines(read_table(spark, data_dir, "documents"))
