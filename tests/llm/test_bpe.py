@@ -1,7 +1,9 @@
 """Encoding and decoding against the tokenizers library."""
 
+import hashlib
 import os
 import random
+import struct
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +45,19 @@ def test_round_trip_of_odd_rows(spark, path):
     assert coded.where(F.col("doc_id") < 0).count() == 0
 
 
+def test_sizes_and_digests_are_those_of_the_library(spark, path):
+    library, rng = Tokenizer.from_file(path), random.Random(6)
+    texts = [None, "", " " * 2_000_000, "a" + "\n" * 2_000_000 + "b", " \t" * 60_000 + "<|endoftext|>" + " " * 60_000 + "b c",
+             *("".join(rng.choices(PARTS, k=2000)) for _ in range(20))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = docs.select("doc_id", bpe.round_trip(bpe.read_tokenizer(path))("text").alias("coded")).collect()
+    for row in rows:
+        ids = library.encode(texts[row["doc_id"]] or "", add_special_tokens=False).ids
+        decoded = library.decode(ids, skip_special_tokens=False)
+        assert tuple(row["coded"]) == (len(ids), hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest(),
+                                       hashlib.sha256(decoded.encode()).hexdigest())
+
+
 def test_ids_out_of_merge_order_are_refused(path):
     definition = bpe.read_tokenizer(path)
     first, second = definition.index('"Ġt"'), definition.index('"Ġa"')

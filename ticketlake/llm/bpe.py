@@ -7,8 +7,11 @@ cut there.  The fragments are encoded on their own and their ids concatenated:
 the result equals encoding the text in one piece, while no call handles more
 than one fragment.
 
-Null and empty texts have no ids.  A task holds one Arrow batch of texts and
-the vocabulary.
+A very long run of blanks is one word to the tokenizer.  It is merged directly,
+because the pattern that finds words would step back over all of it.
+
+Null and empty texts have no ids; texts may be of any length.  A task holds one
+Arrow batch of texts and the vocabulary.
 """
 
 from __future__ import annotations
@@ -37,6 +40,9 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 # A fragment ends at the first certain cut after this many characters.
 FRAGMENT_CHARS = 4_000
 
+# Runs of blanks from this length on are not given to the pattern.
+LONG_RUN = 50_000
+
 
 def read_tokenizer(path: str) -> str:
     """The JSON text of a byte-level BPE tokenizer file, to be sent to the tasks."""
@@ -75,7 +81,7 @@ class Vocabulary:
         if any(a >= b for a, b in zip(merged, merged[1:])):
             raise ValueError("token ids must follow the order of the merges")
         ranks = {token: i for token, i in ranks.items() if i not in added.values()}
-        self.tokens = list(ranks)
+        self.tokens, self.added = list(ranks), tuple(added)
         self.encoding = tiktoken.Encoding("byte_bpe", pat_str=WORDS, mergeable_ranks=ranks,
                                           special_tokens=added)
 
@@ -87,6 +93,24 @@ class Vocabulary:
         cuts = "".join(c for c in BLANKS if c.encode()[0] not in inside)
         return re.compile(f"(?<=[^{BLANKS}])(?=[{cuts}])")
 
+    def text_encoder(self) -> Callable[[str | None], np.ndarray]:
+        """A function from a text to its ids."""
+        cuts, runs = self.certain_cuts(), re.compile(f"[{BLANKS}]{{{LONG_RUN},}}")
+        to_ids, merge = self.encoding.encode_to_numpy, self.encoding._encode_single_piece
+
+        def encode(text: str | None) -> np.ndarray:
+            text, parts, start = text or "", [], 0
+            for run in runs.finditer(text) if len(text) >= LONG_RUN else ():
+                # The last blank of a run belongs to the word after it.
+                end = run.end() - (run.end() < len(text) and not text.startswith(self.added, run.end()))
+                parts += [to_ids(f, allowed_special="all") for f in fragments(text[start:run.start()], cuts)]
+                parts.append(merge(text[run.start():end]))
+                start = end
+            parts += [to_ids(f, allowed_special="all") for f in fragments(text[start:], cuts)]
+            return np.concatenate(parts).astype(np.int32)
+
+        return encode
+
 
 def fragments(text: str, cuts: re.Pattern, least_chars: int = FRAGMENT_CHARS) -> Iterator[str]:
     """``text`` in pieces of at least ``least_chars``, each ending at a certain cut."""
@@ -105,12 +129,9 @@ def encoder(definition: str) -> Callable[[Column | str], Column]:
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        vocabulary = Vocabulary(definition)
-        cuts, to_ids = vocabulary.certain_cuts(), vocabulary.encoding.encode_to_numpy
+        to_ids = Vocabulary(definition).text_encoder()
         for batch in texts:
-            yield pd.Series([np.concatenate([to_ids(f, allowed_special="all")
-                                             for f in fragments(text or "", cuts)]).astype(np.int32)
-                             for text in batch], dtype=object)
+            yield pd.Series([to_ids(text) for text in batch], dtype=object)
 
     return encode
 
@@ -132,11 +153,27 @@ def decoder(definition: str) -> Callable[[Column | str], Column]:
     return decode
 
 
-@F.pandas_udf(T.StringType())
-def ids_sha256(ids: pd.Series) -> pd.Series:
-    """Lowercase hex SHA-256 of token ids as little-endian unsigned 32-bit integers."""
-    return pd.Series([hashlib.sha256(np.asarray(row, dtype="<u4").tobytes()).hexdigest()
-                      for row in ids], dtype=object)
+def round_trip(definition: str) -> Callable[[Column | str], Column]:
+    """A column function that encodes a text, decodes the ids and returns the size and digests of both.
+
+    The result is a struct of ``n_tokens``, ``ids_sha256`` (ids as little-endian
+    unsigned 32-bit integers) and ``decoded_sha256`` (UTF-8).  Only these leave
+    the Python worker, one for each task.
+    """
+
+    @F.pandas_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def code(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        vocabulary = Vocabulary(definition)
+        to_ids, to_bytes = vocabulary.text_encoder(), vocabulary.encoding.decode_bytes
+        for batch in texts:
+            rows = []
+            for ids in map(to_ids, batch):
+                decoded = to_bytes(ids.tolist()).decode("utf-8", "replace").encode()
+                rows.append((len(ids), hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(),
+                             hashlib.sha256(decoded).hexdigest()))
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return code
 
 
 ship_with_tasks(sys.modules[__name__])

@@ -48,11 +48,8 @@ def tokenizer_definition(folder: str | None = None) -> str:
 
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of every document's ids and of the text they decode to."""
-    definition = tokenizer_definition()
-    ids = read_table(spark, data_dir, "documents").select("doc_id", bpe.encoder(definition)("text").alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      bpe.ids_sha256("ids").alias("ids_sha256"),
-                      F.sha2(bpe.decoder(definition)("ids"), 256).alias("decoded_sha256"))
+    coded = bpe.round_trip(tokenizer_definition())("text")
+    return read_table(spark, data_dir, "documents").select("doc_id", coded.alias("coded")).select("doc_id", "coded.*")
 
 
 def held_out(doc_id: Column) -> Column:
