@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.operators import series as S
 from ticketlake.plans import explore, gold, inputs, silver
-from ticketlake.sources.tables import read_table
+from ticketlake.sources.tables import active_set, read_table
 
 
 def _plan(df):
@@ -50,15 +50,19 @@ def test_fact_rows_are_not_shuffled_to_join_dimensions(spark, sf001):
     assert "Exchange hashpartitioning" not in plan
 
 
-def test_published_facts_keep_their_names_when_keys_move(spark, sf001, tmp_path):
+def test_facts_and_dimensions_of_one_input_fit_together(spark, sf001, tmp_path):
     """A product that sorts first, made up for the test, moves every product key."""
     rows = inputs.bronze(spark, sf001)
     added = rows.limit(1).withColumn("product", F.lit("  first of all"))
     rows.unionByName(added).write.parquet(f"{tmp_path}/incident_extract.parquet")
     read_table(spark, sf001, "sla_policy").write.parquet(f"{tmp_path}/sla_policy.parquet")
     gold.build_fact_incident(spark, sf001)
-    gold.build_dim_product(spark, str(tmp_path))
-    named = spark.table("gold.fact_incident").join(spark.table("gold.dim_product"), "product_key")
+    before = active_set(spark, "gold", inputs.warehouse(spark))
+    fact = gold.build_fact_incident(spark, str(tmp_path))
+    named = fact.join(gold.build_dim_product(spark, str(tmp_path)), "product_key")
     expected = inputs.clean(spark, str(tmp_path)).where("product is not null").groupBy("incident_id", "product").count()
     found = named.groupBy("incident_id", "product").count()
     assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+    assert gold.build_fact_incident(spark, str(tmp_path)).inputFiles() == fact.inputFiles()
+    assert not gold.check_star_integrity(spark, str(tmp_path)).where("not passed").isEmpty()
+    assert active_set(spark, "gold", inputs.warehouse(spark)) == before

@@ -1,76 +1,18 @@
 """Every runnable job by name."""
 
-from ticketlake.plans import explore, families, files, forecast, gold, operations, silver, sketches
+from __future__ import annotations
 
-JOBS = {
-    "build_silver_incidents": silver.build_silver_incidents,
-    "kpi_incident_rows": silver.kpi_incident_rows,
-    "daily_kpi_counts": silver.daily_kpi_counts,
-    "build_silver_calendar": silver.build_silver_calendar,
-    "build_series_product": silver.build_series_product,
-    "build_series_category": silver.build_series_category,
-    "build_series_priority": silver.build_series_priority,
-    "build_series_team": silver.build_series_team,
-    "build_series_config_item": silver.build_series_config_item,
-    "rows_outside_calendar": silver.rows_outside_calendar,
-    "priority_parse_table": silver.priority_parse_table,
-    "build_dim_product": gold.build_dim_product,
-    "build_dim_category": gold.build_dim_category,
-    "build_dim_team": gold.build_dim_team,
-    "build_dim_priority": gold.build_dim_priority,
-    "build_dim_date": gold.build_dim_date,
-    "build_fact_incident": gold.build_fact_incident,
-    "build_fact_daily": gold.build_fact_daily,
-    "check_star_integrity": gold.check_star_integrity,
-    "star_series_reconciliation": gold.star_series_reconciliation,
-    "table_row_counts": explore.table_row_counts,
-    "opening_time_coverage": explore.opening_time_coverage,
-    "null_profile": explore.null_profile,
-    "duplicate_incident_keys": explore.duplicate_incident_keys,
-    "priority_value_counts": explore.priority_value_counts,
-    "status_value_counts": explore.status_value_counts,
-    "kpi_rule_audit": explore.kpi_rule_audit,
-    "missing_product_by_channel": explore.missing_product_by_channel,
-    "cardinality_profile": explore.cardinality_profile,
-    "duration_reconciliation": explore.duration_reconciliation,
-    "duration_mismatch_rows": explore.duration_mismatch_rows,
-    "outlier_breakdown": explore.outlier_breakdown,
-    "monthly_volume_cohorts": explore.monthly_volume_cohorts,
-    "breach_rate_by_priority_month": explore.breach_rate_by_priority_month,
-    "breach_rate_by_team_month": explore.breach_rate_by_team_month,
-    "duration_stats_by_priority": explore.duration_stats_by_priority,
-    "weekday_kpi_profile": explore.weekday_kpi_profile,
-    "product_monthly_kpi": explore.product_monthly_kpi,
-    "kpi_divergence_by_month": explore.kpi_divergence_by_month,
-    "repeated_incident_rows": explore.repeated_incident_rows,
-    "unclassified_share_by_team": explore.unclassified_share_by_team,
-    "close_code_counts_by_team": explore.close_code_counts_by_team,
-    "top_config_items": explore.top_config_items,
-    "parent_child_counts": explore.parent_child_counts,
-    "file_lineage_summary": explore.file_lineage_summary,
-    "late_arrival_profile": explore.late_arrival_profile,
-    "explore_bronze_report": explore.explore_bronze_report,
-    "resolution_time_by_team_month": explore.resolution_time_by_team_month,
-    "breach_flag_audit_by_month": explore.breach_flag_audit_by_month,
-    "convert_workbooks_to_landing": files.convert_workbooks_to_landing,
-    "read_csv_exports": files.read_csv_exports,
-    "workbook_header_check": files.workbook_header_check,
-    "landed_file_row_check": files.landed_file_row_check,
-    "validate_extract_rows": files.validate_extract_rows,
-    "latest_incident_versions": files.latest_incident_versions,
-    "silver_current_incidents": operations.silver_current_incidents,
-    "alert_episodes": operations.alert_episodes,
-    "open_backlog_by_team_day": operations.open_backlog_by_team_day,
-    "rising_critical_priorities": operations.rising_critical_priorities,
-    "incident_family_roots": families.incident_family_roots,
-    "incident_family_sizes": families.incident_family_sizes,
-    "approx_duration_quantiles": sketches.approx_duration_quantiles,
-    "approx_distinct_config_items_by_month": sketches.approx_distinct_config_items_by_month,
-    "approx_frequent_config_items": sketches.approx_frequent_config_items,
-    "forecast_training_frame": forecast.forecast_training_frame,
-    "seasonal_naive_errors": forecast.seasonal_naive_errors,
-    "forecast_kpi_volume": forecast.forecast_kpi_volume,
-    "forecast_category_volume": forecast.forecast_category_volume,
-    "forecast_error_by_segment": forecast.forecast_error_by_segment,
-    "forecast_feature_importances": forecast.forecast_feature_importances,
-}
+import inspect
+
+from ticketlake.plans import (explore, families, files, forecast, gold, gold_refresh, operations, silver, sketches)
+
+
+def _jobs(module) -> dict:
+    """The public functions of ``module`` that take a session and a data folder."""
+    return {name: function for name, function in inspect.getmembers(module, inspect.isfunction)
+            if function.__module__ == module.__name__ and not name.startswith("_")
+            and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]}
+
+
+JOBS = {name: job for module in (explore, families, files, forecast, gold, gold_refresh, operations, silver, sketches)
+        for name, job in _jobs(module).items()}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.operators.clean import clean_incidents, kpi_incidents, sla_mapping
@@ -35,3 +37,14 @@ def kpi(spark: SparkSession, data_dir: str,
 def warehouse(spark: SparkSession) -> str:
     """Root folder of published layer tables."""
     return f"{work_root(spark)}/warehouse"
+
+
+def kept_tables(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the tables that jobs over ``data_dir`` keep from run to run.
+
+    The session setting ``spark.ticketlake.state.dir`` names a folder that
+    outlives the session; without it, every session starts anew.
+    """
+    base = spark.conf.get("spark.ticketlake.state.dir", None) or (
+        f"{work_root(spark)}/state-{spark.sparkContext.applicationId}")
+    return f"{base.rstrip('/')}/{hashlib.md5(data_dir.rstrip('/').encode()).hexdigest()[:16]}"

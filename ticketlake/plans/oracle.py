@@ -4,7 +4,8 @@ Each ``<name>.sql`` file beside the jobs states in plain SQL what the job of
 the same name returns.  Files may refer to the shared views
 ``parsed_extract``, ``clean_incidents``, ``kpi_incidents`` and ``calendar``; ``reference_sql``
 prepends their definitions as common table expressions.  ``current_incidents``
-is the clean table over the latest version of each ticket.
+is the clean table over the latest version of each ticket, ``valid_incidents``
+the latest valid version of those from extracts and workbooks.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ import re
 from pathlib import Path
 
 HERE = Path(__file__).parent
-SHARED_VIEWS = ("parsed_extract", "clean_incidents", "kpi_incidents", "calendar", "latest_versions", "current_incidents")
+SHARED_VIEWS = ("parsed_extract", "clean_incidents", "kpi_incidents", "calendar", "latest_versions", "current_incidents",
+                "valid_incidents")
 
 
 def _read(name: str) -> str:

@@ -6,14 +6,20 @@ the view ``<layer>.<name>`` to it, so readers switch from the old
 data and schema to the new ones at once and a failed write never leaves a
 half-replaced table behind.  Old versions are kept for rollback and are left
 to a retention job.
+
+Tables that refer to each other are published as a set.  A manifest lists the
+versions of every set; all lines of a set arrive in one file, so ``active_set``
+finds either the old tables or the new ones, never a mixture.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,3 +71,57 @@ def publish_table(df: DataFrame, layer: str, name: str, root: str,
 def scan_table(spark: SparkSession, layer: str, name: str) -> DataFrame:
     """A published layer table by name."""
     return spark.table(f"{_quote(layer)}.{_quote(name)}")
+
+
+@dataclass(frozen=True)
+class TableSet:
+    """Where the tables of a set lie, and a mark of what they were made from."""
+
+    paths: dict[str, str]
+    made_from: str = ""
+
+    def read(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """The tables by name."""
+        return {name: spark.read.parquet(path) for name, path in self.paths.items()}
+
+
+_SET_LINES = "version string, made_from string, table string, path string"
+
+
+def switch_set(spark: SparkSession, layer: str, root: str, tables: TableSet) -> None:
+    """Make written tables the active set of ``layer``, all at once."""
+    version = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    lines = [(version, tables.made_from, name, path) for name, path in tables.paths.items()]
+    (spark.createDataFrame(lines, _SET_LINES).coalesce(1)
+     .write.mode("append").parquet(f"{root.rstrip('/')}/{layer}/_sets"))
+
+
+def publish_set(spark: SparkSession, layer: str, root: str, tables: TableSet) -> None:
+    """``switch_set``, and then the catalog entries one by one, for readers of a single table."""
+    switch_set(spark, layer, root, tables)
+    for name, path in tables.paths.items():
+        activate_version(spark, layer, name, root, path)
+
+
+def active_set(spark: SparkSession, layer: str, root: str) -> TableSet:
+    """The active set of ``layer``; without tables before the first one."""
+    try:
+        lines = spark.read.schema(_SET_LINES).parquet(f"{root.rstrip('/')}/{layer}/_sets")
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return TableSet({})
+    newest = (lines.groupBy("version", "made_from").agg(F.collect_list(F.struct("table", "path")).alias("tables"))
+              .orderBy(F.desc("version")).first())
+    return TableSet({t["table"]: t["path"] for t in newest["tables"]}, newest["made_from"]) if newest else TableSet({})
+
+
+def input_version(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """Changes whenever a file of the input tables ``names`` is added, removed or rewritten.
+
+    Only lists files; no content is read.
+    """
+    paths = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in names]
+    files = spark.read.format("binaryFile").load(paths).select("path", "modificationTime", "length")
+    digest = F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))
+    return "-".join(str(v) for v in files.agg(F.count(F.lit(1)), digest).first())
