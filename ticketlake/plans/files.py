@@ -9,6 +9,7 @@ from ticketlake.operators import clean as P
 from ticketlake.operators import versions as V
 from ticketlake.plans import inputs
 from ticketlake.session import new_work_dir
+from ticketlake.sources import registry as R
 from ticketlake.sources import workbooks as W
 from ticketlake.sources.csv_text import parse_csv_contents
 from ticketlake.sources.landing import land_extract
@@ -77,3 +78,18 @@ def latest_incident_versions(spark: SparkSession, data_dir: str,
                                   read_table(spark, data_dir, "landed_files"))
     merged = V.merge_current(current, updates)
     return publish_table(merged, "silver", "incident_current", inputs.warehouse(spark))
+
+
+def landing_schema_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column that landed files have carried, since when, and in how many files.
+
+    The registry is kept between runs, which read only files new to it.
+    Columns that bronze lacks are published as ``audit.columns_lacking``.
+    """
+    root = inputs.kept_tables(spark, data_dir)
+    registry = R.register_files(inputs.bronze(spark, data_dir), read_table(spark, data_dir, "workbook_cells"),
+                                read_table(spark, data_dir, "csv_exports"), root)
+    history = R.column_history(registry, read_table(spark, data_dir, "landed_files"))
+    lacking = R.columns_lacking(history, inputs.bronze(spark, data_dir))
+    publish_table(spark.createDataFrame([(c,) for c in lacking], "column_name string"), "audit", "columns_lacking", root)
+    return history

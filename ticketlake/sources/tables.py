@@ -116,6 +116,27 @@ def active_set(spark: SparkSession, layer: str, root: str) -> TableSet:
     return TableSet({t["table"]: t["path"] for t in newest["tables"]}, newest["made_from"]) if newest else TableSet({})
 
 
+def add_new(rows: DataFrame, layer: str, name: str, root: str, key: str, reload: bool = False) -> tuple[TableSet, DataFrame]:
+    """Add to a kept table the rows whose ``key`` it does not hold yet; returns its parts and the added rows.
+
+    Every call adds one part, which counts only once it is complete, so a
+    stopped run leaves no key half written and may simply be repeated.  With
+    ``reload`` all rows are written anew and replace the earlier parts.
+    """
+    spark, columns = rows.sparkSession, rows.columns
+    known = TableSet({}) if reload else active_set(spark, f"{layer}/{name}", root)
+    if known.paths:
+        keys = spark.read.parquet(*known.paths.values()).select(key).distinct()
+        rows = rows.join(keys, key, "left_anti").select(*columns)
+    path = write_version(rows, layer, name, root)
+    added = spark.read.schema(rows.schema).parquet(path)
+    if known.paths and added.isEmpty():
+        return known, added
+    parts = TableSet({**known.paths, path.rsplit("/", 1)[-1]: path})
+    switch_set(spark, f"{layer}/{name}", root, parts)
+    return parts, added
+
+
 def input_version(spark: SparkSession, data_dir: str, *names: str) -> str:
     """Changes whenever a file of the input tables ``names`` is added, removed or rewritten.
 
