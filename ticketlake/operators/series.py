@@ -129,7 +129,12 @@ def series_features(kpi: DataFrame, segment: str,
     one partitioning and ordering, so the plan has a single exchange after
     the first aggregation.
     """
-    per_day = daily_counts(kpi, segment, day)
+    return series_of_counts(daily_counts(kpi, segment, day), segment, policy, day)
+
+
+def series_of_counts(per_day: DataFrame, segment: str, policy: IncidentPolicy = DEFAULT_POLICY,
+                     day: str = "opened_date") -> DataFrame:
+    """``series_features`` from counts per day and segment."""
     dense = densify_series(per_day, segment, policy.calendar_start, policy.calendar_end, day)
     out = forecast_targets(moving_averages(lag_features(dense, segment, policy.lags, day),
                                            segment, policy.mean_widths, day),

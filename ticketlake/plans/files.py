@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.operators import clean as P
-from ticketlake.operators import versions as V
 from ticketlake.plans import inputs
 from ticketlake.session import new_work_dir
 from ticketlake.sources import registry as R
@@ -67,19 +66,6 @@ def validate_extract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(bad, "bronze", "quarantine", inputs.warehouse(spark))
 
 
-def latest_incident_versions(spark: SparkSession, data_dir: str,
-                             current: DataFrame | None = None) -> DataFrame:
-    """Merge bronze into a current-state table, one row per incident.
-
-    ``current`` is the previous state (none: start empty); the merged table
-    is published as the new version of ``silver.incident_current``.
-    """
-    updates = V.with_landing_time(inputs.bronze(spark, data_dir),
-                                  read_table(spark, data_dir, "landed_files"))
-    merged = V.merge_current(current, updates)
-    return publish_table(merged, "silver", "incident_current", inputs.warehouse(spark))
-
-
 def landing_schema_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column that landed files have carried, since when, and in how many files.
 

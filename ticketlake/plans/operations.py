@@ -1,20 +1,11 @@
-"""Jobs over the current state of each ticket: the clean table and what a service desk watches."""
+"""What a service desk watches, from the current state of each ticket."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.operators import operations as O
-from ticketlake.operators.clean import clean_incidents
-from ticketlake.plans import inputs
-from ticketlake.plans.files import latest_incident_versions
-from ticketlake.sources.tables import publish_table
-
-
-def silver_current_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean table with each ticket's latest version alone; publish ``silver.current_incidents``."""
-    clean = clean_incidents(latest_incident_versions(spark, data_dir), inputs.sla_seconds(spark, data_dir))
-    return publish_table(clean, "silver", "current_incidents", inputs.warehouse(spark))
+from ticketlake.plans.current import silver_current_incidents
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

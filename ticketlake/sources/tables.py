@@ -44,8 +44,8 @@ def write_version(df: DataFrame, layer: str, name: str, root: str,
 
 
 def activate_version(spark: SparkSession, layer: str, name: str, root: str,
-                     path: str) -> DataFrame:
-    """Point the catalog entry ``layer.name`` at a written version.
+                     *paths: str) -> DataFrame:
+    """Point the catalog entry ``layer.name`` at a written version, or at the parts of one.
 
     The entry is a view, which the catalog replaces in one step: readers see
     the old version or the new one, and there is never a moment without either.
@@ -53,7 +53,8 @@ def activate_version(spark: SparkSession, layer: str, name: str, root: str,
     view = f"{_quote(layer)}.{_quote(name)}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(layer)} "
               f"LOCATION '{root.rstrip('/')}/{layer}'")
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{_quote(path)}")
+    parts = " UNION ALL ".join(f"SELECT * FROM parquet.{_quote(path)}" for path in paths)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {parts}")
     return spark.table(view)
 
 
