@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.parsing import parse_duration
 from ticketlake.operators.clean import sla_mapping
-from ticketlake.sources.csv_text import parse_csv_contents
+from ticketlake.sources.csv_text import parse_csv_contents, read_quoted_csv
 from ticketlake.sources.landing import land_extract, stringify
 from ticketlake.sources.tables import publish_table
 from ticketlake.streaming import ingest
@@ -57,6 +57,17 @@ def test_long_csv_field(spark):
     assert len(row["summary"]) == 200_000
 
 
+def test_only_line_feeds_end_records(spark, scratch):
+    text = 'incident_id,summary,team\nINC1,one\rtwo,T\nINC2,"a\r\nb","\r"\nINC3,,x\r\n'
+    expected = [("INC1", "one\rtwo", "T"), ("INC2", "a\r\nb", "\r"), ("INC3", None, "x\r")]
+    columns = ("incident_id", "summary", "team")
+    rows = parse_csv_contents(spark.createDataFrame([("a.csv", text)], "file_name string, content string"), columns)
+    assert [tuple(r)[:3] for r in rows.collect()] == expected
+    with open(f"{scratch}/a.csv", "w", newline="") as file:
+        file.write(text)
+    assert [tuple(r) for r in read_quoted_csv(spark, f"{scratch}/a.csv", columns).collect()] == expected
+
+
 def test_durations_are_cut_and_times_keep_fractions(spark):
     values = spark.createDataFrame([("12.9999999",), ("-3.5",), ("7",), ("nan",), ("",)], "d string")
     assert [r[0] for r in values.select(parse_duration("d")).collect()] == [12, -3, 7, None, None]

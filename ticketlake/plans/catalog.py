@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 
-from ticketlake.plans import (current, explore, families, files, forecast, gold, gold_refresh, operations, silver, sketches)
+from ticketlake.plans import (audits, current, explore, families, files, forecast, gold, gold_refresh, operations, silver, sketches)
 
 
 def _jobs(module) -> dict:
@@ -14,6 +14,6 @@ def _jobs(module) -> dict:
             and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]}
 
 
-MODULES = (current, explore, families, files, forecast, gold, gold_refresh, operations, silver, sketches)
+MODULES = (audits, current, explore, families, files, forecast, gold, gold_refresh, operations, silver, sketches)
 JOBS = {name: job for module in MODULES
         for name, job in _jobs(module).items()}
