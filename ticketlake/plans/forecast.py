@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ticketlake.operators import breach_risk as R
 from ticketlake.operators import forecast as FC
 from ticketlake.operators import series as S
 from ticketlake.plans import inputs
+from ticketlake.plans.current import silver_current_incidents
 from ticketlake.session import checkpointed, new_work_dir
+from ticketlake.sources.tables import TableSet, active_set, input_version, publish_table, switch_set
 
 # Start of the stable regime used for training.
 STABLE_SINCE = dt.date(2025, 1, 1)
 WINDOW = FC.ForecastWindow()
+HORIZONS = (1, 7)
+LAST_DAY = dt.date(2025, 12, 31)
+RISK_MONTH = dt.date(2025, 12, 1)
 
 
 def _frame(spark: SparkSession, data_dir: str, segment: str) -> DataFrame:
@@ -63,3 +71,51 @@ def forecast_feature_importances(spark: SparkSession, data_dir: str) -> DataFram
     ranked = Window.orderBy(F.desc("importance"), F.asc("feature"))
     return (spark.createDataFrame(pairs, "feature string, importance double")
             .select(F.row_number().over(ranked).alias("rank"), "feature", "importance"))
+
+
+def saved_models(spark: SparkSession, data_dir: str, frame: DataFrame) -> dict[int, str]:
+    """Where the product model of every horizon is saved.
+
+    Models are trained where none is saved yet or the extracts have changed
+    since; all horizons are replaced together.
+    """
+    root, version = inputs.kept_tables(spark, data_dir), input_version(spark, data_dir, "incident_extract", "sla_policy")
+    saved = active_set(spark, "models", root)
+    if saved.made_from != version:
+        segments, paths = frame.select("product").distinct().count(), {}
+        for days in HORIZONS:
+            model = FC.train_forecaster(frame, "product", segments, replace(WINDOW, label=f"target_{days}d"))
+            paths[str(days)] = new_work_dir(spark, f"model-product-{days}d")
+            model.write().save(paths[str(days)])
+        saved = TableSet(paths, version)
+        switch_set(spark, "models", root, saved)
+    return {int(days): path for days, path in saved.paths.items()}
+
+
+def score_saved_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPI incidents per product for the next day and the same day next week, from saved models.
+
+    The forecasts are published as ``forecast.kpi_volume`` for dashboards.
+    """
+    frame, scored = _frame(spark, data_dir, "product"), None
+    for days, path in saved_models(spark, data_dir, frame).items():
+        window = replace(WINDOW, label=f"target_{days}d", test_end=LAST_DAY)
+        rows = FC.forecast(PipelineModel.load(path), frame, "product", window).select(
+            "opened_date", "product", F.lit(days).alias("horizon_days"),
+            F.date_add("opened_date", days).alias("target_date"), "predicted", "actual")
+        scored = rows if scored is None else scored.unionByName(rows)
+    return publish_table(scored, "forecast", "kpi_volume", inputs.warehouse(spark))
+
+
+def breach_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products, categories and teams by the SLA breaches to expect among December's incidents.
+
+    Saves the model and publishes ``forecast.breach_calibration``.
+    """
+    facts = checkpointed(R.opening_facts(silver_current_incidents(spark, data_dir)))
+    path = new_work_dir(spark, "model-breach-risk")
+    R.train_risk_model(facts, RISK_MONTH).write().save(path)
+    month = (F.col("opened_date") >= F.lit(RISK_MONTH)) & (F.col("opened_date") <= F.lit(LAST_DAY))
+    scored = checkpointed(R.with_risk(PipelineModel.load(path), facts.where(month)))
+    publish_table(R.calibration(scored), "forecast", "breach_calibration", inputs.warehouse(spark))
+    return R.rank_segments(scored)
