@@ -1,12 +1,14 @@
 """Benchmark contamination: test questions and answers that occur in documents.
 
-Both sides are normalised to lower-case words.  Every run of ``window`` words
-of a benchmark item is one pattern of an Aho-Corasick automaton, which scans
-each document once, whatever the number of patterns; places are mapped back to
-character offsets of the original text.
-
-The automaton is sent to every task, so its size is checked: a benchmark with
-more than ``BLOCK_CHARS`` characters is taken in blocks, one scan each.
+Both sides are normalised to lower-case words, and words to numbers.  Each item
+is cut into blocks half as long as a window, so that every window holds a whole
+block.  One Aho-Corasick automaton over the blocks scans each document once; where
+a block occurs, its surroundings are compared with the item's to find the
+windows.  Places are mapped back to character offsets of the original text.
+
+The automaton has about three states for each word of the benchmark: some 250 MB
+for 5 million characters.  It is sent to every task, so a benchmark with more than
+``BLOCK_CHARS`` characters is taken in several parts, one scan each.
 """
 
 from __future__ import annotations
@@ -27,7 +29,9 @@ from ticketlake.session import checkpointed, ship_with_tasks
 NORMALISED = bytes(b + 32 if 0x41 <= b <= 0x5A else b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80
                    else 0x20 for b in range(256))
 ORIGINAL_WORD = re.compile("[^\\x00-\\x2f\\x3a-\\x40\\x5b-\\x60\\x7b-\\x7f]+")
-BLOCK_CHARS = 200_000
+BLOCK_CHARS = 6_000_000
+# Word numbers are written in this base, one character a digit.
+DIGIT = 64
 
 SPANS = "array<struct<first_word:bigint,last_word:bigint,start:bigint,end:bigint>>"
 
@@ -37,40 +41,64 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(NORMALISED).split()
 
 
-def _joined(words: list[bytes]) -> str:
-    """Words between single blanks, one character per byte."""
-    return f" {b' '.join(words).decode('latin-1')} "
-
-
-def item_windows(items: list[tuple[str, str | None]], window: int) -> dict[str, tuple[int, list[str]]]:
-    """Per pattern its number of words and the items that hold it.
+class Passages:
+    """All windows of the items, ready to be found in documents.
 
-    An item with fewer words than ``window`` is one pattern; one without words
+    An item with fewer words than ``window`` is one window; one without words
     has none.
     """
-    found: dict[str, tuple[int, list[str]]] = {}
-    for item, text in items:
-        words = words_of(text)
-        for start in range(max(1, len(words) - window + 1) if words else 0):
-            part = words[start:start + window]
-            holders = found.setdefault(_joined(part), (len(part), []))[1]
-            if item not in holders:
-                holders.append(item)
-    return found
-
-
-def hit_words(text: str, words: list[bytes], automaton) -> tuple[np.ndarray, set[str]]:
-    """Which words of a text lie inside an occurrence, and the items found."""
-    edges, items = None, set()
-    for end, (size, length, holders) in automaton.iter(text):
-        if edges is None:
-            starts = np.cumsum([1] + [len(w) + 1 for w in words])
-            edges = np.zeros(len(words) + 1, dtype=np.int64)
-        first = int(np.searchsorted(starts, end - length + 2))
-        edges[first] += 1
-        edges[first + size] -= 1
-        items.update(holders)
-    return (np.zeros(0, dtype=bool) if edges is None else np.cumsum(edges[:-1]) > 0), items
+
+    def __init__(self, items: list[tuple[str | None, str]], window: int):
+        from ahocorasick import Automaton
+
+        self.window, self.block = window, (window + 1) // 2
+        self.numbers: dict[bytes, int] = {}
+        gap = [-1] * window
+        words, self.owners, blocks = list(gap), [], {}
+        for item, text in items:
+            own = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(text)]
+            size = self.block if len(own) >= window else len(own)
+            for at in range(0, len(own) - size + 1, size) if own else ():
+                blocks.setdefault(tuple(own[at:at + size]), []).append((len(words) + at, len(self.owners), len(own) < window))
+            self.owners.append(item)
+            words += own + gap
+        self.words = np.array(words, dtype=np.int32)
+        # A word is a few characters, each from a range of its own, so that no state has many
+        # successors and no match begins inside a word.
+        self.digits = next(d for d in range(1, 9) if len(self.numbers) < DIGIT ** d)
+        self.codes = {word: self._code(number) for word, number in self.numbers.items()}
+        self.automaton = Automaton()
+        for block, places in blocks.items():
+            self.automaton.add_word("".join(map(self._code, block)), (len(block), np.array(places, dtype=np.int64)))
+        if blocks:
+            self.automaton.make_automaton()
+
+    def _code(self, number: int) -> str:
+        return "".join(chr(DIGIT * place + number // DIGIT ** place % DIGIT) for place in range(self.digits))
+
+    def find(self, words: list[bytes]) -> tuple[np.ndarray, set[str]]:
+        """Which of a document's words lie inside an occurrence, and the items found."""
+        edges, found, code, unknown = None, set(), self.codes.get, self._code(0)
+        if not self.codes or not words:
+            return np.zeros(0, dtype=bool), found
+        reach = self.window - self.block
+        for last, (size, places) in self.automaton.iter("".join([code(w, unknown) for w in words])):
+            if edges is None:
+                padded = np.full(len(words) + 2 * reach, -2, dtype=np.int32)
+                padded[reach:reach + len(words)] = [self.numbers.get(w, 0) for w in words]
+                edges = np.zeros(len(words) + 1, dtype=np.int64)
+            end = last // self.digits
+            start, (at, owner, whole) = end - size + 1, places.T
+            # Words that agree before and after the block, for all of its places at once.
+            before, after = (np.logical_and.accumulate(self.words[at[:, None] + steps] == padded[start + reach + steps], axis=1).sum(axis=1)
+                             for steps in (-1 - np.arange(reach), size + np.arange(reach)))
+            fits = (whole == 1) | (before + size + after >= self.window)
+            for left, right in {(0, 0) if w else (b, a) for b, a, w in zip(before[fits], after[fits], whole[fits])}:
+                edges[start - left] += 1
+                edges[end + 1 + right] -= 1
+            found.update(self.owners[o] for o in owner[fits])
+        found.discard(None)
+        return (np.zeros(0, dtype=bool) if edges is None else np.cumsum(edges[:-1]) > 0), found
 
 
 def _spans(hit: np.ndarray, text: str) -> list[dict]:
@@ -83,18 +111,13 @@ def _spans(hit: np.ndarray, text: str) -> list[dict]:
             for a, b in zip(change[::2], change[1::2])]
 
 
-def _scan(batches: Iterator[pd.DataFrame], windows: dict, last: bool) -> Iterator[pd.DataFrame]:
-    from ahocorasick import Automaton
-
-    automaton = Automaton()
-    for pattern, (size, holders) in windows.items():
-        automaton.add_word(pattern, (size, len(pattern), holders))
-    automaton.make_automaton()
+def _scan(batches: Iterator[pd.DataFrame], items: list, window: int, last: bool) -> Iterator[pd.DataFrame]:
+    passages = Passages(items, window)
     for batch in batches:
         rows = []
         for text, spans, items in zip(batch["text"], batch["spans"], batch["items"]):
             words = words_of(text)
-            hit, found = hit_words(_joined(words), words, automaton) if windows else (np.zeros(0, bool), set())
+            hit, found = passages.find(words)
             if len(spans) and not len(hit):
                 hit = np.zeros(len(words), dtype=bool)
             for span in spans:
@@ -129,10 +152,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_co
                         F.array().cast(SPANS).alias("spans"), F.array().cast("array<string>").alias("items"))
     for block in range(blocks):
         rows = [(r["item"], r["text"]) for r in items.where(block_of == block).collect()]
-        windows = {pattern: (size, [i for i in holders if i is not None])
-                   for pattern, (size, holders) in item_windows(rows, window).items()}
         last = block == blocks - 1
-        found = found.mapInPandas(lambda batches, w=windows, end=last: _scan(batches, w, end), schema)
+        found = found.mapInPandas(lambda batches, part=rows, end=last: _scan(batches, part, window, end), schema)
         if not last:
             found = checkpointed(found)
     return found.select(F.col("id").alias(id_col), "n_words", "n_hit", "spans", "items")
