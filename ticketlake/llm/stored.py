@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.session import new_work_dir
 
@@ -15,7 +17,23 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = new_work_dir(df.sparkSession, purpose)
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+# Folders written by ``stored`` in this process, by the frame that reads them.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a table that ``stored`` returned, once all that was computed from it is stored itself."""
+    _delete(table.sparkSession, _folders.pop(table))
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 class Latest:
@@ -35,6 +53,5 @@ class Latest:
         self._path = new_work_dir(spark, self.purpose)
         df.write.option("compression", "zstd").parquet(self._path)
         if before:
-            folder = spark._jvm.org.apache.hadoop.fs.Path(before)
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+            _delete(spark, before)
         return spark.read.schema(df.schema).parquet(self._path)

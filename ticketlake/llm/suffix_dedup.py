@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.llm.stored import stored
+from ticketlake.llm.stored import discard, stored
 from ticketlake.session import ship_with_tasks
 
 TRIGGER_BYTES = 8
@@ -174,24 +174,22 @@ def _passage_cutter(length: int):
     return cut
 
 
-def _recurring(rows: DataFrame, on: list[str], copies: Column) -> DataFrame:
-    """Keys found more than once, and whether all their entries are equal."""
-    halves = [f(c).alias(f"{f.__name__}_{c}") for c in ("high", "low") for f in (F.min, F.max)]
-    found = rows.groupBy(*on).agg(F.sum(copies).alias("times"), F.count(F.lit(1)).alias("rows"), *halves)
-    return stored(found.where("times > 1").select(
-        *on, "rows", F.expr("min_high = max_high AND min_low = max_low").alias("alike")), "recurring")
-
+def _with_recurring(rows: DataFrame, copies: Column) -> DataFrame:
+    """The stored ``rows`` whose key is found more than once, with whether all entries of the key are ``alike``.
 
-def _with_recurring(rows: DataFrame, on: list[str], copies: Column) -> DataFrame:
-    """Those of the stored ``rows`` whose key recurs, with ``alike``.
-
-    Fewer than a thousand keys can each hold over a thousandth of all rows.
-    They are broadcast, so that their rows stay spread over all tasks.
+    Fewer than a hundred keys can each hold over a hundredth of all rows.  They
+    are broadcast, so that their rows stay spread over all tasks.
     """
-    keys, many = _recurring(rows, on, copies), rows.count() // 1000
-    frequent = F.broadcast(keys.where(F.col("rows") > many).drop("rows"))
-    others = keys.where(F.col("rows") <= many).drop("rows")
-    return rows.join(frequent, on).unionByName(rows.join(frequent, on, "left_anti").join(others, on))
+    halves = [f(c).alias(f"{f.__name__}_{c}") for c in ("high", "low") for f in (F.min, F.max)]
+    keys = stored(rows.groupBy("key").agg(F.sum(copies).alias("times"), F.count(F.lit(1)).alias("rows"), *halves)
+                  .where("times > 1").select("key", "rows", F.expr("min_high = max_high AND min_low = max_low").alias("alike")),
+                  "recurring-keys")
+    many = rows.count() // 100
+    frequent, others = keys.where(F.col("rows") > many).drop("rows"), keys.where(F.col("rows") <= many).drop("rows")
+    if frequent.isEmpty():
+        return rows.join(others, "key")
+    frequent = F.broadcast(frequent)
+    return rows.join(frequent, "key").unionByName(rows.join(frequent, "key", "left_anti").join(others, "key"))
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,12 +229,14 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     halves = "high bigint, low bigint"
     parsed = stored(texts.mapInArrow(_parser(length), f"version binary, key bigint, {halves}, first int, end int, trigger int"),
                     "phrases")
-    shared = stored(_with_recurring(parsed, ["key"], F.lit(1)), "shared-phrases")
+    shared = stored(_with_recurring(parsed, F.lit(1)), "shared-phrases")
+    discard(parsed)
     differing = shared.where("NOT alike").drop("alike")
     entries = stored(differing.groupBy("high", "low").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("version", "first", "end", "trigger")).alias("at")), "entries")
-    whole = shared.where("alike").unionByName(
-        _with_recurring(differing, ["high", "low"], F.lit(1)).select(*shared.columns)).select("version", "first", "end")
+    repeated = entries.where("copies > 1").select("high", "low")
+    whole = shared.where("alike").select("version", "first", "end").unionByName(
+        differing.join(repeated, ["high", "low"]).select("version", "first", "end"))
 
     places = entries.groupBy("at.version").agg(F.collect_list(F.struct(
         "high", "low", "copies", "at.first", "at.end", "at.trigger")).alias("places"))
@@ -248,13 +248,15 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
               .mapInArrow(_block_cutter(length), "entry_high bigint, entry_low bigint, version binary, first int, "
                                                  f"copies bigint, key bigint, {halves}, start int, stop int"))
     blocks = stored(blocks, "blocks")
-    found = stored(_with_recurring(blocks, ["key"], F.col("copies")), "shared-blocks")
+    found = stored(_with_recurring(blocks, F.col("copies")), "shared-blocks")
+    discard(blocks)
     undecided = (found.where("NOT alike").groupBy(F.col("entry_high").alias("high"), F.col("entry_low").alias("low"))
                  .agg(F.collect_list(F.struct("start", "stop")).alias("blocks")))
     passages = stored(dictionary.join(undecided, ["high", "low"]).mapInArrow(
         _passage_cutter(length), f"version binary, first int, copies bigint, {halves}, start int"), "passages")
-    single = (_with_recurring(passages, ["high", "low"], F.col("copies")).where("copies = 1")
-              .withColumn("stop", F.col("start") + 1))
+    discard(dictionary)
+    again = passages.groupBy("high", "low").agg(F.sum("copies").alias("times")).where("times > 1")
+    single = passages.where("copies = 1").join(again, ["high", "low"]).withColumn("stop", F.col("start") + 1)
 
     parts = found.where("alike AND copies = 1").select("version", "first", "start", "stop").unionByName(
         single.select("version", "first", "start", "stop"))
