@@ -14,10 +14,12 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketlake.operators import reasons
+
 SERIES_FEATURES = ("incidents", "lag_1d", "lag_7d", "lag_14d", "avg_7d", "avg_14d")
 CALENDAR_FEATURES = ("weekday", "month", "quarter", "is_weekend", "iso_week")
 
@@ -66,17 +68,24 @@ def _prepared(frame: DataFrame) -> DataFrame:
     return frame.select(*keep, *cols, *[F.col(c).alias(f"_raw_{c}") for c in ("incidents",)])
 
 
-def train_forecaster(frame: DataFrame, segment: str, segments: int,
-                     window: ForecastWindow = ForecastWindow(), seed: int = 7) -> PipelineModel:
+# Model families with their settings.
+FAMILIES = {
+    "gradient_boosted_trees": (GBTRegressor, {"maxIter": 25, "maxDepth": 4, "stepSize": 0.1, "subsamplingRate": 0.8}),
+    "random_forest": (RandomForestRegressor, {"numTrees": 40, "maxDepth": 8, "subsamplingRate": 0.8}),
+}
+
+
+def train_forecaster(frame: DataFrame, segment: str, segments: int, window: ForecastWindow = ForecastWindow(),
+                     seed: int = 7, family: str = "gradient_boosted_trees") -> PipelineModel:
     """Fit the multi-segment model on rows before the cut-off with a known label."""
     train = _prepared(frame).filter((F.col("opened_date") < F.lit(window.train_before))
                                     & F.col(window.label).isNotNull())
     indexer = StringIndexer(inputCol=segment, outputCol=f"{segment}_index",
                             handleInvalid="keep", stringOrderType="alphabetAsc")
     assembler = VectorAssembler(inputCols=_features(segment), outputCol="features")
-    model = GBTRegressor(featuresCol="features", labelCol=window.label, maxIter=25, maxDepth=4,
-                         stepSize=0.1, subsamplingRate=0.8, maxBins=max(32, segments + 2),
-                         seed=seed)
+    regressor, settings = FAMILIES[family]
+    model = regressor(featuresCol="features", labelCol=window.label, maxBins=max(32, segments + 2),
+                      seed=seed, **settings)
     return Pipeline(stages=[indexer, assembler, model]).fit(
         train.withColumn(window.label, F.col(window.label).cast("double")))
 
@@ -84,10 +93,33 @@ def train_forecaster(frame: DataFrame, segment: str, segments: int,
 def forecast(model: PipelineModel, frame: DataFrame, segment: str,
              window: ForecastWindow = ForecastWindow()) -> DataFrame:
     """Predicted and actual next-week counts per segment and test day."""
-    scored = model.transform(_prepared(_test_rows(frame, window)))
-    return scored.select("opened_date", segment,
-                         F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted"),
-                         F.col(window.label).alias("actual"))
+    return _scored(model, frame, window).select("opened_date", segment, "predicted", F.col(window.label).alias("actual"))
+
+
+def _scored(model: PipelineModel, frame: DataFrame, window: ForecastWindow) -> DataFrame:
+    return (model.transform(_prepared(_test_rows(frame, window)))
+            .withColumn("predicted", F.greatest(F.col("prediction"), F.lit(0.0))))
+
+
+def forecast_reasons(model_dir: str, frame: DataFrame, segment: str,
+                     window: ForecastWindow = ForecastWindow()) -> DataFrame:
+    """What every feature adds to each forecast of the model saved in ``model_dir``.
+
+    A forecast's contributions, with that of 'base', add up to the model's
+    prediction, which is ``predicted`` unless it is negative.
+    """
+    names = [segment, *SERIES_FEATURES, *CALENDAR_FEATURES]
+    scored = _scored(PipelineModel.load(model_dir), frame, window).select("opened_date", segment, "features", "predicted")
+    return (reasons.with_reasons(scored, reasons.saved_trees(frame.sparkSession, model_dir), names)
+            .select("opened_date", segment, "feature", "contribution", "predicted"))
+
+
+def errors_on_test_days(model: PipelineModel, frame: DataFrame, window: ForecastWindow) -> DataFrame:
+    """One row: labelled test rows, MAE and RMSE of the model, and RMSE of repeating the day's own count."""
+    err, naive = F.col(window.label) - F.col("predicted"), F.col(window.label) - F.col("_raw_incidents")
+    return _scored(model, frame, window).where(F.col(window.label).isNotNull()).agg(
+        F.count(F.lit(1)).alias("test_rows"), F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.sqrt(F.avg(naive * naive)).alias("baseline_rmse"))
 
 
 def forecast_volume(frame: DataFrame, segment: str, model_dir: str | None = None,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from dataclasses import replace
 
 from pyspark.ml import PipelineModel
@@ -23,6 +24,7 @@ WINDOW = FC.ForecastWindow()
 HORIZONS = (1, 7)
 LAST_DAY = dt.date(2025, 12, 31)
 RISK_MONTH = dt.date(2025, 12, 1)
+COMPARED_MONTHS = (dt.date(2025, 10, 1), dt.date(2025, 11, 1), dt.date(2025, 12, 1))
 
 
 def _frame(spark: SparkSession, data_dir: str, segment: str) -> DataFrame:
@@ -107,6 +109,45 @@ def score_saved_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(scored, "forecast", "kpi_volume", inputs.warehouse(spark))
 
 
+def forecast_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each input feature raised or lowered every forecast of the saved models."""
+    frame, explained = _frame(spark, data_dir, "product"), None
+    for days, path in saved_models(spark, data_dir, frame).items():
+        window = replace(WINDOW, label=f"target_{days}d", test_end=LAST_DAY)
+        rows = FC.forecast_reasons(path, frame, "product", window).select(
+            "opened_date", "product", F.lit(days).alias("horizon_days"), "feature", "contribution", "predicted")
+        explained = rows if explained is None else explained.unionByName(rows)
+    return explained
+
+
+def compare_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of both model families in each test month, and which family is the better one.
+
+    Every model learns from days whose label was known when its month began.
+    All runs are published with their settings as ``forecast.model_runs``; the
+    last model of the chosen family is saved where that table says.
+    """
+    frame = _frame(spark, data_dir, "product")
+    segments, runs, last = frame.select("product").distinct().count(), [], {}
+    for family, (_, settings) in FC.FAMILIES.items():
+        for month in COMPARED_MONTHS:
+            after = (month + dt.timedelta(days=31)).replace(day=1)
+            window = FC.ForecastWindow(month - dt.timedelta(days=7), month, after - dt.timedelta(days=1))
+            last[family] = FC.train_forecaster(frame, "product", segments, window, family=family)
+            errors = FC.errors_on_test_days(last[family], frame, window).first()
+            runs.append((family, month.strftime("%Y-%m"), *errors, json.dumps(settings)))
+    squared = {family: sum(r[2] * (r[4] or 0.0) ** 2 for r in runs if r[0] == family) for family in FC.FAMILIES}
+    # The first family wins a tie.
+    chosen = min(squared, key=squared.get)
+    saved = new_work_dir(spark, f"model-{chosen}")
+    last[chosen].write().save(saved)
+    newest = COMPARED_MONTHS[-1].strftime("%Y-%m")
+    rows = [(*r[:6], r[0] == chosen, r[6], saved if r[:2] == (chosen, newest) else None) for r in runs]
+    table = spark.createDataFrame(rows, "model string, test_month string, test_rows bigint, mae double, rmse double, "
+                                        "baseline_rmse double, chosen boolean, settings string, saved_model string")
+    return publish_table(table, "forecast", "model_runs", inputs.warehouse(spark)).drop("settings", "saved_model")
+
+
 def breach_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products, categories and teams by the SLA breaches to expect among December's incidents.
 
