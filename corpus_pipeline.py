@@ -15,35 +15,36 @@ from ticketlake.llm.stored import stored
 from ticketlake.session import new_work_dir
 from ticketlake.sources.tables import read_table
 
-ROW = "row_key"
 
-
-def _with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` written once with a number of its own for every row.
+def _with_row_keys(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` written once with a number of its own for every row, and the name of that new column.
 
     Ids may be missing or repeated.  The numbers are stored because they could
     differ each time the rows are read.
     """
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-documents")
+    taken, key = {c.lower() for c in docs.columns}, "row_key"
+    while key in taken:
+        key += "_"
+    return stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents"), key
 
 
-def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+def _without(keyed: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
     """``keyed`` less the rows whose number ``dropped`` holds, and without the numbers."""
-    return keyed.join(dropped.select(ROW), ROW, "left_anti").drop(ROW)
+    return keyed.join(dropped, key, "left_anti").drop(key)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts.  Those without a text are scored as empty."""
     score = quality.scorer(corpus.quality_weights(spark, data_dir))
     return docs.where(score(docs["text"]) >= corpus.ACCEPTED_SCORE)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of equal texts: the one with the largest id, and of several the last row."""
-    keyed = _with_row_keys(docs)
-    ordered = keyed.select(F.struct("doc_id", ROW).alias("id"), "text")
+    keyed, key = _with_row_keys(docs)
+    ordered = keyed.select(F.struct("doc_id", key).alias("id"), "text")
     copies = exact_dedup.exact_duplicates(ordered, id_col="id").where("not kept")
-    return _without(keyed, copies.select(f"id.{ROW}"))
+    return _without(keyed, key, copies.select(f"id.{key}"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,21 +52,21 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
     A document without an id stays only where its whole group has none.
     """
-    keyed = _with_row_keys(docs)
-    ordered = keyed.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW).alias("id"), "text")
+    keyed, key = _with_row_keys(docs)
+    ordered = keyed.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", key).alias("id"), "text")
     copies = near_dedup.near_duplicates(ordered, id_col="id").where("id != component_id")
-    return _without(keyed, copies.select(f"id.{ROW}"))
+    return _without(keyed, key, copies.select(f"id.{key}"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that repeat no benchmark passage."""
-    keyed = _with_row_keys(docs)
-    found = decontaminate.contamination(keyed, read_table(spark, data_dir, "benchmark"), id_col=ROW)
-    return _without(keyed, found.where("n_hit > 0"))
+    """Documents that repeat no benchmark passage.  Those without a text repeat none."""
+    keyed, key = _with_row_keys(docs)
+    found = decontaminate.contamination(keyed, read_table(spark, data_dir, "benchmark"), id_col=key)
+    return _without(keyed, key, found.where("n_hit > 0").select(key))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document; none for those without a text."""
     return docs.select("doc_id", bpe.encoder(corpus.tokenizer_definition())("text").alias("ids"))
 
 
