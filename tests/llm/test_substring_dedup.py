@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from ticketlake.llm import substring_dedup
 from ticketlake.llm.substring_dedup import remove_repeats
 
 
@@ -41,3 +42,18 @@ def test_matches_search_of_all_windows(spark, window, seed_words):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_colliding_hashes_remove_nothing(spark, monkeypatch):
+    """With the first hash of every word equal, windows still differ by the second."""
+    hashes = substring_dedup.word_hashes
+
+    def colliding(words):
+        both = hashes(words).copy()
+        both[:, 0] = 7
+        return both
+
+    monkeypatch.setattr(substring_dedup, "word_hashes", colliding)
+    docs = [(1, "a b c d e f g h"), (2, "x y b c d e z"), (3, "k l m n o p")]
+    found = remove_repeats(spark.createDataFrame(docs, "doc_id long, text string"), window=4, seed_words=2).collect()
+    assert sorted(map(tuple, found)) == expected(docs, 4)

@@ -7,8 +7,10 @@ From a shared seed the match is extended both ways, over all windows that
 contain it; those that also start in a document with a smaller id are removed,
 and runs of them make up the maximal repeats.
 
-Windows are compared by hash and grouped before they are joined, so a passage
-that very many documents share costs one row per place and no pairs.
+Windows are compared by hashes of 96 bits, whole texts by digests of 128, so
+that no two different ones are ever taken as equal.  They are grouped before
+they are joined, so a passage that very many documents share costs one row per
+place and no pairs.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.llm.stored import stored
@@ -33,11 +35,16 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().split()
 
 
-def run_hashes(words: list[bytes], length: int) -> np.ndarray:
-    """64-bit hash of every run of ``length`` words, built from runs of doubling length."""
-    from xxhash import xxh64_intdigest
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """Two independent 64-bit hashes of every word, side by side."""
+    from xxhash import xxh3_128_digest
 
-    block, size = np.array([xxh64_intdigest(w) for w in words], dtype=np.uint64), 1
+    return np.frombuffer(b"".join(map(xxh3_128_digest, words)), dtype="<u8").reshape(-1, 2)
+
+
+def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """Hash of every run of ``length`` words from those of the words, built from runs of doubling length."""
+    block, size = hashes, 1
     out, have = None, 0
     while length:
         factor = np.uint64(pow(BASE, size, 1 << 64))
@@ -76,6 +83,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
     seed_words = min(seed_words, window)
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("version"))
+    # The version tells texts of one id apart, the digest those of all documents.
+    digest = F.unhex(F.md5("text")).alias("digest")
     id_type = texts.schema["id"].dataType.simpleString()
 
     def find_seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -85,21 +94,23 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
                 if len(words) < window:
                     found.append(([], []))
                     continue
-                hashes = run_hashes(words, seed_words)
+                hashes = run_hashes(word_hashes(words)[:, 0], seed_words)
                 places = seed_places(hashes, window, seed_words)
                 found.append((hashes[places].view(np.int64), places.astype(np.int32)))
-            yield pd.DataFrame({"id": batch["id"], "version": batch["version"],
+            yield pd.DataFrame({"id": batch["id"], "version": batch["version"], "digest": batch["digest"],
                                 "seeds": [f[0] for f in found], "places": [f[1] for f in found]})
 
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for i, version, text, places in zip(batch["id"], batch["version"], batch["text"], batch["places"]):
-                hashes = run_hashes(words_of(text), window)
+                both = word_hashes(words_of(text))
+                hashes, more = run_hashes(both[:, 0], window), run_hashes(both[:, 1], window)
                 reach = window - seed_words
                 first = np.maximum(np.asarray(places) - reach, 0)
                 starts = np.flatnonzero(_covered(first, reach + 1, len(hashes)))
                 yield pd.DataFrame({"id": i, "version": version, "start": starts.astype(np.int32),
-                                    "window": hashes[starts].view(np.int64)})
+                                    "window": hashes[starts].view(np.int64),
+                                    "more": (more[starts] >> np.uint64(32)).astype(np.uint32).view(np.int32)})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -117,19 +128,20 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
             yield out
 
     # Copies of a whole text are settled by their first document alone.
-    read = stored(texts.mapInPandas(find_seeds, f"id {id_type}, version bigint, seeds array<bigint>, places array<int>"),
+    read = stored(texts.select("*", digest).mapInPandas(
+        find_seeds, f"id {id_type}, version bigint, digest binary, seeds array<bigint>, places array<int>"),
                   "document-seeds")
-    firsts = stored(read.groupBy("version").agg(F.min("id").alias("first_id")), "first-documents")
-    versions = read.join(firsts, "version")
+    firsts = stored(read.groupBy("digest").agg(F.min("id").alias("first_id")), "first-documents")
+    versions = read.join(firsts, "digest")
     seeds = (versions.where("id = first_id").dropDuplicates(["id", "version"])
              .select("id", "version", F.explode(F.arrays_zip("seeds", "places")).alias("at"))
              .select("id", "version", "at.seeds", "at.places"))
-    shared = stored(_in_two_documents(seeds, F.col("seeds")).select("seeds"), "shared-seeds")
+    shared = stored(_in_two_documents(seeds, "seeds").select("seeds"), "shared-seeds")
     places = (seeds.join(shared, "seeds").groupBy("id", "version").agg(F.collect_list("places").alias("places")))
     windows = stored(texts.join(places, ["id", "version"])
-                     .mapInPandas(extend, f"id {id_type}, version bigint, start int, window bigint"), "shared-windows")
-    earlier = stored(_in_two_documents(windows, F.col("window")), "earliest-windows")
-    repeats = (windows.join(earlier, "window").where("id > first_id").groupBy("id", "version")
+                     .mapInPandas(extend, f"id {id_type}, version bigint, start int, window bigint, more int"), "shared-windows")
+    earlier = stored(_in_two_documents(windows, "window", "more"), "earliest-windows")
+    repeats = (windows.join(earlier, ["window", "more"]).where("id > first_id").groupBy("id", "version")
                .agg(F.collect_list("start").alias("starts")).withColumn("copied", F.lit(False)))
     copies = (versions.where("id > first_id").select("id", "version").distinct()
               .select("id", "version", F.lit(None).cast("array<int>").alias("starts"), F.lit(True).alias("copied")))
@@ -139,9 +151,9 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
             .withColumnRenamed("id", id_col))
 
 
-def _in_two_documents(rows: DataFrame, key: Column) -> DataFrame:
+def _in_two_documents(rows: DataFrame, *keys: str) -> DataFrame:
     """Keys found in two documents or more, with the smallest id."""
-    return (rows.groupBy(key).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    return (rows.groupBy(*keys).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
             .where("first_id < last_id").drop("last_id"))
 
 
