@@ -19,6 +19,8 @@ from ticketlake.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 ACCEPTED_SCORE = 0.3
+# Ordinary long strings in a corpus for each random one.
+SECRET_RARITY = 1_000_000
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +79,9 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_with_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places of secrets in every document: known forms and strings that look random."""
     docs = read_table(spark, data_dir, "documents")
-    weights = secret_scan.train(secret_scan.random_strings(spark).unionByName(secret_scan.identifiers(docs)))
-    found = secret_scan.find_secrets(docs, weights)
+    weights = secret_scan.train(secret_scan.random_strings(spark).unionByName(secret_scan.identifiers(docs))
+                                .unionByName(secret_scan.numbered_names(spark)))
+    found = secret_scan.find_secrets(docs, weights, rarity=SECRET_RARITY)
     counts = [secret_scan.count_kind(F.col("known"), kind).alias(f"n_{kind}") for kind in secret_scan.KNOWN]
     return found.select("doc_id", *counts,
                         F.sha2(secret_scan.span_list(F.col("known")), 256).alias("base_sha256"),
