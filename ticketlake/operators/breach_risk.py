@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketlake.session import checkpointed
+
 SEGMENTS = ("product", "category", "team")
 INPUTS = ("priority", "product", "category", "team", "channel", "weekday", "part_of_day")
 
@@ -39,7 +41,8 @@ def opening_facts(incidents: DataFrame, channel: str = "Monitoramento") -> DataF
 def train_risk_model(facts: DataFrame, before: dt.date, months: int = 3) -> PipelineModel:
     """Fit on incidents of the ``months`` before ``before``, of which equal ones are combined first."""
     recent = facts.where((F.col("opened_date") < F.lit(before)) & (F.col("opened_date") >= F.add_months(F.lit(before), -months)))
-    rows = recent.groupBy(*INPUTS, "breached").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    # Every stage of the pipeline reads these few rows again.
+    rows = checkpointed(recent.groupBy(*INPUTS, "breached").agg(F.count(F.lit(1)).cast("double").alias("weight")))
     indexed, coded = [f"{c}_index" for c in INPUTS], [f"{c}_code" for c in INPUTS]
     return Pipeline(stages=[
         StringIndexer(inputCols=list(INPUTS), outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc"),

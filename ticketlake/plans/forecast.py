@@ -153,10 +153,10 @@ def breach_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Saves the model and publishes ``forecast.breach_calibration``.
     """
-    facts = checkpointed(R.opening_facts(silver_current_incidents(spark, data_dir)))
+    facts = R.opening_facts(silver_current_incidents(spark, data_dir))
     path = new_work_dir(spark, "model-breach-risk")
     R.train_risk_model(facts, RISK_MONTH).write().save(path)
     month = (F.col("opened_date") >= F.lit(RISK_MONTH)) & (F.col("opened_date") <= F.lit(LAST_DAY))
-    scored = checkpointed(R.with_risk(PipelineModel.load(path), facts.where(month)))
+    scored = checkpointed(R.with_risk(PipelineModel.load(path), facts.where(month)).drop(*R.INPUTS))
     publish_table(R.calibration(scored), "forecast", "breach_calibration", inputs.warehouse(spark))
     return R.rank_segments(scored)
