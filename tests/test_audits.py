@@ -66,6 +66,13 @@ def test_dependencies_of_made_up_rows(spark):
     assert {tuple(r)[2:] for r in column_dependencies(spark.createDataFrame([], "a string, b string"), ("a", "b")).collect()} == {(0, 0, 0)}
 
 
+def test_dependencies_count_alike_rows_before_listing_their_sets(spark):
+    found = column_dependencies(spark.createDataFrame([("x", "y")] * 3, "a string, b string"), ("a", "b"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Aggregate [") > plan.rindex("Generate explode")
+    assert {tuple(r)[2:] for r in found.collect()} == {(3, 1, 0)}
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_file_profiles_add_up(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
